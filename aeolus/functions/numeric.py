@@ -13,7 +13,7 @@ def nan_to_null(c: Column) -> Column:
 
 def to_double(c: Column) -> Column:
     """Text or number -> DOUBLE; numbers quoted as text count, junk is NULL."""
-    return c.cast("string").try_cast("double")
+    return F.regexp_replace(c.cast("string"), '"', "").try_cast("double")
 
 
 def round_even(c: Column, places: int) -> Column:

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeolus.constants import CHAMPION_HOURS, COVERAGE_HOURS, DEFAULT_AS_OF, REPORT_HOURS
-from aeolus.operators import verification
+from aeolus.constants import (
+    ALERT_LIST_LIMIT,
+    CHAMPION_HOURS,
+    COVERAGE_HOURS,
+    DEFAULT_AS_OF,
+    REPORT_HOURS,
+    TARGETS,
+    TRUTH_SOURCE,
+)
+from aeolus.operators import alerts, cycles, features, latest, serving, verification
+from aeolus.operators import predictions as predictions_ops
+from aeolus.sources.grid import FORECAST_COLUMNS
 from aeolus.tables import Tables
 
 
@@ -37,3 +47,140 @@ def select_champions(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
 def leaderboard(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, hours: int = REPORT_HOURS) -> DataFrame:
     """Every version ranked per location and variable."""
     return verification.leaderboard(evaluate_models(spark, root, as_of, hours))
+
+
+def latest_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Newest prediction per (location, model_version, horizon)."""
+    return latest.latest_predictions(Tables(spark, root).predictions).select(
+        "location_id", "model_version", "horizon_hours", "created_at", "valid_time", *TARGETS
+    )
+
+
+def latest_member_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Newest forecast per ensemble member and valid time."""
+    return latest.latest_member_forecasts(Tables(spark, root).predictions).select(
+        "location_id", "model_version", "valid_time", "created_at", "horizon_hours", *TARGETS
+    )
+
+
+def latest_observation(spark: SparkSession, root: str) -> DataFrame:
+    """Newest ground-truth observation per location."""
+    return latest.latest_observation(Tables(spark, root).observations)
+
+
+def recent_history(spark: SparkSession, root: str, n: int = 72) -> DataFrame:
+    """Last ``n`` observations per location and source, oldest ranked first."""
+    obs = Tables(spark, root).observations
+    return latest.recent_history(latest.distinct_by_key(obs, ["location_id", "source", "time"]), n)
+
+
+def recent_alerts(spark: SparkSession, root: str, limit: int = ALERT_LIST_LIMIT, start=None, end=None) -> DataFrame:
+    """Newest alerts per location up to ``limit``."""
+    return latest.recent_alerts(Tables(spark, root).alert_history, limit, start, end)
+
+
+def best_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return serving.best_forecast(t.predictions, t.model_champions)
+
+
+def raw_vs_corrected(spark: SparkSession, root: str) -> DataFrame:
+    return serving.raw_vs_corrected(Tables(spark, root).predictions)
+
+
+def forecast_with_freshness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return serving.forecast_with_freshness(t.predictions, t.observations)
+
+
+def upcoming_series(spark: SparkSession, root: str, variable: str = "temperature_c", now: datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return serving.upcoming_series(t.predictions, t.model_champions, variable, now)
+
+
+def nearest_forecast_point(
+    spark: SparkSession,
+    root: str,
+    start: datetime = DEFAULT_AS_OF,
+    end: datetime = DEFAULT_AS_OF + timedelta(hours=48),
+) -> DataFrame:
+    points = upcoming_series(spark, root)
+    return serving.nearest_forecast_point(points, start, end)
+
+
+def champion_summary(spark: SparkSession, root: str) -> DataFrame:
+    return serving.champion_summary(Tables(spark, root).model_champions)
+
+
+def localize_times(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return serving.localize_times(t.observations, t.locations)
+
+
+def observation_series(spark: SparkSession, root: str, source: str = TRUTH_SOURCE, start=None, end=None) -> DataFrame:
+    return serving.observation_series(Tables(spark, root).observations, source, start, end)
+
+
+def observed_locations(spark: SparkSession, root: str) -> DataFrame:
+    return serving.observed_locations(Tables(spark, root).observations)
+
+
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return serving.row_counts(t.observations, t.nwp_forecasts, t.predictions)
+
+
+def lag_features(spark: SparkSession, root: str, source: str = TRUTH_SOURCE) -> DataFrame:
+    return features.lag_features(Tables(spark, root).observations, source)
+
+
+def rolling_features(spark: SparkSession, root: str, source: str = TRUTH_SOURCE) -> DataFrame:
+    return features.rolling_features(Tables(spark, root).observations, source)
+
+
+def feature_rows(spark: SparkSession, root: str, source: str = TRUTH_SOURCE, latest_only: bool = True) -> DataFrame:
+    return features.feature_rows(Tables(spark, root).observations, source, latest_only)
+
+
+def evaluate_rules(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return alerts.evaluate_rules(latest.distinct_by_key(t.observations, ["time", "location_id", "source"]), t.alert_rules)
+
+
+def suppress_recent_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    obs = latest.distinct_by_key(t.observations, ["time", "location_id", "source"])
+    candidates = alerts.truth_rule_matches(obs, t.alert_rules)
+    kept = alerts.suppress_recent_alerts(candidates, t.alert_history)
+    return kept.select("time", "location_id", "rule_id", "metric", "value", "threshold", "severity", "message")
+
+
+def upsert_nwp(spark: SparkSession, root: str) -> DataFrame:
+    """Landed forecast rows reduced to the current forecast table."""
+    return latest.current_forecasts(Tables(spark, root).nwp_forecasts)
+
+
+def latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """All horizons of the newest run per location and model."""
+    current = latest.current_forecasts(Tables(spark, root).nwp_forecasts)
+    return latest.latest_run(current).select(*FORECAST_COLUMNS, "fetched_at")
+
+
+def raw_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Current forecast rows labelled as raw predictions of their model."""
+    current = latest.current_forecasts(Tables(spark, root).nwp_forecasts)
+    return predictions_ops.raw_predictions(current)
+
+
+def assign_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.assign_cycle(Tables(spark, root).nwp_forecasts)
+
+
+def resolve_available_run(
+    spark: SparkSession,
+    root: str,
+    start: datetime = DEFAULT_AS_OF - timedelta(hours=36),
+    end: datetime = DEFAULT_AS_OF + timedelta(hours=12),
+) -> DataFrame:
+    requests = cycles.hourly_requests(spark, start, end)
+    return cycles.resolve_available_run(requests, Tables(spark, root).grid_values)
