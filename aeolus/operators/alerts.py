@@ -137,3 +137,65 @@ def alert_cooldown(
         .join(flagged, ["location_id", "rule_id", "_t", "_part", "_off"])
         .drop("_t", "_part", "_off")
     )
+
+
+def alert_id(location_id: Column, rule_id: Column, triggered_at: Column) -> Column:
+    """Stable alert id: a UUID-shaped digest of (location, rule, trigger time),
+    so a replayed firing gets the same id."""
+    h = F.sha2(F.concat_ws("|", location_id, rule_id, F.unix_micros(triggered_at).cast("string")), 256)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+ALERT_COLUMNS = (
+    "id", "triggered_at", "location_id", "rule_id", "severity", "metric", "value", "threshold", "message", "observation_time",
+)
+EVENT_FIELDS = (
+    "alert_id", "rule_id", "location_id", "severity", "metric", "value", "threshold", "message", "triggered_at", "observation_time",
+)
+
+
+def suppress_by_prior(matches: DataFrame, prior: DataFrame, clock: str = "triggered_at", cooldown_seconds: int = ALERT_COOLDOWN_SECONDS) -> DataFrame:
+    """Drop matches with a prior alert of the same (location, rule) in
+    (t - cooldown, t].
+
+    A range anti-join made an equi-join by bucketing time into cooldown-long
+    buckets: a prior alert can only affect matches in its own bucket and the
+    next, so each prior is copied to those two buckets and matches join on
+    (location, rule, bucket).  No pair explosion, no hot group.  Written as a
+    left outer join plus a NULL filter so it also runs with a streaming left
+    side.
+    """
+    b = F.floor(F.unix_seconds(F.col(clock)) / F.lit(cooldown_seconds))
+    pb = F.floor(F.unix_seconds(F.col("_prior_t")) / F.lit(cooldown_seconds))
+    p = prior.select("location_id", "rule_id", F.col("triggered_at").alias("_prior_t"))
+    p = p.select("*", F.explode(F.array(pb, pb + 1)).alias("_bucket"))
+    m = matches.withColumn("_bucket", b)
+    cond = (
+        (m["location_id"] == p["location_id"]) & (m["rule_id"] == p["rule_id"]) & (m["_bucket"] == p["_bucket"])
+        & (p["_prior_t"] <= m[clock]) & (p["_prior_t"] > m[clock] - seconds(cooldown_seconds))
+    )
+    joined = m.join(p, cond, "left")
+    return joined.where(p["_prior_t"].isNull()).select(*[m[c] for c in matches.columns])
+
+
+def alert_rows(firings: DataFrame) -> DataFrame:
+    """Fired matches as alert-table rows with stable ids."""
+    return firings.select(
+        alert_id(F.col("location_id"), F.col("rule_id"), F.col("triggered_at")).alias("id"),
+        "triggered_at", "location_id", "rule_id", "severity", "metric", "value", "threshold", "message",
+        F.col("time").alias("observation_time"),
+    )
+
+
+def alert_events(alerts: DataFrame) -> DataFrame:
+    """The ten-field alert event per alert, keyed by location, as JSON text
+    (ISO-8601 UTC times, NULL fields written)."""
+    iso = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+    body = F.struct(
+        F.col("id").alias("alert_id"), "rule_id", "location_id", "severity", "metric", "value", "threshold", "message",
+        F.date_format("triggered_at", iso).alias("triggered_at"), F.date_format("observation_time", iso).alias("observation_time"),
+    )
+    return alerts.select(
+        F.col("location_id").alias("key"), F.col("id").alias("alert_id"), "rule_id", "location_id", "triggered_at",
+        F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
+    )

@@ -103,7 +103,7 @@ def hourly_observations(archive: DataFrame, sources: Iterable[str] = (TRUTH_SOUR
     )
 
 
-def current_observations(archive: DataFrame) -> DataFrame:
+def current_observations(archive: DataFrame, with_ingest: bool = False) -> DataFrame:
     """One observation row per current-conditions payload.
 
     Rain is the 1-hour amount if present, else a third of the 3-hour amount,
@@ -114,8 +114,10 @@ def current_observations(archive: DataFrame) -> DataFrame:
     parsed = objs.withColumn("p", p).where(F.col("p._corrupt_record").isNull() & F.col("p").isNotNull())
     rain_1h = to_double(F.col("p.rain.`1h`"))
     rain_3h = to_double(F.col("p.rain.`3h`"))
+    extra = [F.col("ingested_at")] if with_ingest else []
     return parsed.select(
         "object_key",
+        *extra,
         F.timestamp_seconds(F.col("p.dt").try_cast("bigint")).alias("time"),
         "location_id",
         F.lit(CURRENT_SOURCE).alias("source"),
