@@ -117,14 +117,18 @@ def backfill_runs(
     return rows
 
 
+def champions_from(predictions_df: DataFrame, observations: DataFrame, stored: DataFrame, as_of: datetime) -> DataFrame:
+    """Champions selected at ``as_of`` merged into the stored table."""
+    scores = verification.evaluate_models(predictions_df, observations, as_of, CHAMPION_HOURS)
+    coverage = verification.model_coverage(predictions_df, as_of)
+    batch = verification.select_champions(scores, coverage, window_hours=CHAMPION_HOURS).withColumn("evaluated_at", ts(as_of))
+    return merge_last_write(stored_champions(stored), batch, ["location_id", "variable"], CHAMPION_COLUMNS)
+
+
 def upsert_champions(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Newly selected champions merged into the champion table; nothing is deleted."""
     t = Tables(spark, root)
-    scores = verification.evaluate_models(t.predictions, t.observations, as_of, CHAMPION_HOURS)
-    coverage = verification.model_coverage(t.predictions, as_of)
-    batch = verification.select_champions(scores, coverage, window_hours=CHAMPION_HOURS).withColumn("evaluated_at", ts(as_of))
-    existing = stored_champions(t.model_champions)
-    return merge_last_write(existing, batch, ["location_id", "variable"], CHAMPION_COLUMNS)
+    return champions_from(t.predictions, t.observations, t.model_champions, as_of)
 
 
 def champion_cycle(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew
 # handling, Arrow for the few pandas stages.
@@ -56,3 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/aeolus/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return a DataFrame that
+    reads it back, so later stages re-plan from a short lineage and a lost
+    executor recomputes from the checkpoint, not from the sources."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
