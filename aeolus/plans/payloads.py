@@ -45,7 +45,7 @@ def encode_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_batches(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return stream_codec.decode_batches(t.observation_stream, t.locations).drop("e")
+    return stream_codec.decode_batches(t.observation_stream, t.locations).drop("e", "value")
 
 
 def validate_observations(spark: SparkSession, root: str) -> DataFrame:
