@@ -71,15 +71,22 @@ def truth_rule_matches(observations: DataFrame, rules: DataFrame, source: str =
 
 
 COOLDOWN_SCHEMA = "location_id string, rule_id string, _t long, _part int, _off long, fired boolean"
+# Sessions of one (location, rule) scanned together in one pandas call.
+SESSIONS_PER_SCAN = 256
 
 
-def _cooldown_session(pdf: pd.DataFrame, cooldown_us: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(["_t", "_part", "_off"], kind="mergesort")
+def _cooldown_sessions(pdf: pd.DataFrame, cooldown_us: int) -> pd.DataFrame:
+    """Sequential cooldown scan; sessions are independent, so the state resets
+    at each session start."""
+    pdf = pdf.sort_values(["_session", "_t", "_part", "_off"], kind="mergesort")
     times = pdf["_t"].to_numpy(dtype=np.int64)
     seeded = pdf["_prior"].to_numpy(dtype=bool)
+    session = pdf["_session"].to_numpy()
     fired = np.zeros(len(times), dtype=bool)
-    last = None
+    last, current = None, None
     for i, t in enumerate(times):
+        if session[i] != current:
+            current, last = session[i], None
         if seeded[i] or last is None or t - last >= cooldown_us:
             fired[i] = True
             last = t
@@ -127,9 +134,20 @@ def alert_cooldown(
     gap = F.col("_t") - F.lag("_t").over(w)
     starts = seq.withColumn("_new", F.when(gap.isNull() | (gap >= cooldown_us), 1).otherwise(0))
     sessions = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    flagged = sessions.groupBy("location_id", "rule_id", "_session").applyInPandas(
-        lambda pdf: _cooldown_session(pdf, cooldown_us), COOLDOWN_SCHEMA
+    size = F.count(F.lit(1)).over(Window.partitionBy("location_id", "rule_id", "_session"))
+    sessions = sessions.withColumn("_size", size)
+    # A match alone in its session always fires; only longer sessions need the scan.
+    single = sessions.where(F.col("_size") == 1).select(
+        "location_id", "rule_id", "_t", "_part", "_off", F.lit(True).alias("fired")
     )
+    chunk = F.floor(F.col("_session") / F.lit(SESSIONS_PER_SCAN)).alias("_chunk")
+    scanned = (
+        sessions.where(F.col("_size") > 1)
+        .select("location_id", "rule_id", "_t", "_part", "_off", "_prior", "_session", chunk)
+        .groupBy("location_id", "rule_id", "_chunk")
+        .applyInPandas(lambda pdf: _cooldown_sessions(pdf, cooldown_us), COOLDOWN_SCHEMA)
+    )
+    flagged = single.unionByName(scanned)
     if prior is not None:
         flagged = flagged.where(F.col("_part") >= 0)
     return (

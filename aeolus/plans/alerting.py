@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aeolus.operators import alerts
 from aeolus.operators.upsert import new_by_id
-from aeolus.session import new_workspace
+from aeolus.session import cut_lineage, new_workspace
 from aeolus.sources import stream_codec
 from aeolus.tables import Tables
 
@@ -82,7 +82,7 @@ def deliver(
 def alert_fanout(spark: SparkSession, root: str, notifier: Callable[[dict], None] | None = None) -> DataFrame:
     t = Tables(spark, root)
     ws = new_workspace(spark, "alert_fanout")
-    fired = stream_firings(t.observation_stream, t.locations, t.alert_rules, t.alert_history)
+    fired = cut_lineage(stream_firings(t.observation_stream, t.locations, t.alert_rules, t.alert_history))
     deliver(spark, fired, ws, notifier)
     return alerts.alert_events(spark.read.parquet(f"{ws}/alerts"))
 

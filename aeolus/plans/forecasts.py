@@ -15,7 +15,7 @@ from aeolus.operators import cycles, ensemble_models, predictions, verification
 from aeolus.operators.latest import current_forecasts
 from aeolus.operators.serving import CHAMPION_COLUMNS, stored_champions
 from aeolus.operators.upsert import merge_last_write
-from aeolus.session import new_workspace
+from aeolus.session import cut_lineage, new_workspace
 from aeolus.sources import grid, payloads
 from aeolus.tables import Tables
 
@@ -63,7 +63,7 @@ def point_model_cycle(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     ws = new_workspace(spark, "point_model_cycle")
-    rows = payloads.point_model_forecasts(t.payload_archive)
+    rows = cut_lineage(payloads.point_model_forecasts(t.payload_archive))
     upsert_nwp_table(spark, f"{ws}/nwp_forecasts", rows, f"{ws}/staging")
     preds = predictions.raw_predictions(rows).select(*predictions.PREDICTION_COLUMNS)
     storage.append_table(preds, f"{ws}/predictions", "valid_time")
@@ -90,7 +90,7 @@ def grid_cycle(spark: SparkSession, root: str, request_time: datetime = DEFAULT_
     t = Tables(spark, root)
     ws = new_workspace(spark, "grid_cycle")
     requests = spark.range(1).select(ts(request_time).alias("request_time"))
-    rows = resolved_grid_forecasts(spark, t, requests)
+    rows = cut_lineage(resolved_grid_forecasts(spark, t, requests))
     fetched = rows.withColumn("fetched_at", ts(request_time))
     upsert_nwp_table(spark, f"{ws}/nwp_forecasts", fetched, f"{ws}/staging")
     raw = predictions.raw_predictions(fetched)

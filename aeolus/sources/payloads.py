@@ -65,7 +65,7 @@ def distinct_objects(archive: DataFrame, sources: Iterable[str] | None = None, e
 def parse_hourly(objects: DataFrame) -> DataFrame:
     """Attach the parsed hourly body as ``p`` and a ``parsed`` flag."""
     p = F.from_json("body", HOURLY_SCHEMA, JSON_OPTIONS)
-    return objects.withColumn("p", p).withColumn("parsed", F.col("p._corrupt_record").isNull() & F.col("p").isNotNull())
+    return objects.withColumn("p", p).withColumn("parsed", F.col("body").isNotNull() & F.col("p._corrupt_record").isNull())
 
 
 def quarantine(parsed: DataFrame, reason: str = "unparseable body") -> DataFrame:
@@ -73,15 +73,28 @@ def quarantine(parsed: DataFrame, reason: str = "unparseable body") -> DataFrame
     return parsed.where(~F.col("parsed")).select("object_key", "source", "location_id", "ingested_at", F.lit(reason).alias("reason"))
 
 
-def _element(array_name: str) -> Column:
-    return to_double(F.get(F.col(f"p.hourly.{array_name}"), F.col("pos")))
+def _elements(parsed: DataFrame, limit: int | None = None) -> DataFrame:
+    """One row per element of ``hourly.time`` (optionally the first ``limit``),
+    with ``pos``, ``time_text`` and the seven measures.
 
-
-def _explode_hourly(parsed: DataFrame, limit: int | None = None) -> DataFrame:
+    The element rows are built with ``transform`` + ``inline`` so each row
+    carries only its own values, not a copy of every array of the payload.
+    """
     times = F.col("p.hourly.time")
     if limit is not None:
         times = F.slice(times, 1, limit)
-    return parsed.where("parsed").select("*", F.posexplode(times).alias("pos", "time_text"))
+
+    def element(t: Column, i: Column) -> Column:
+        return F.struct(
+            i.alias("pos"),
+            t.alias("time_text"),
+            *[to_double(F.get(F.col(f"p.hourly.{a}"), i)).alias(m) for a, m in zip(HOURLY_ARRAYS, MEASURES)],
+        )
+
+    keep = [c for c in parsed.columns if c not in ("p", "parsed", "body")]
+    # Unparsed bodies yield no elements; filtering on the parse flag instead
+    # would be pushed below the projection and parse every body again.
+    return parsed.select(*keep, F.inline(F.when(F.col("parsed"), F.transform(times, element))))
 
 
 def hourly_observations(archive: DataFrame, sources: Iterable[str] = (TRUTH_SOURCE, ARCHIVE_SOURCE)) -> DataFrame:
@@ -91,7 +104,7 @@ def hourly_observations(archive: DataFrame, sources: Iterable[str] = (TRUTH_SOUR
     replace live rows when upserted.
     """
     parsed = parse_hourly(distinct_objects(archive, sources))
-    rows = _explode_hourly(parsed)
+    rows = _elements(parsed)
     return rows.select(
         "object_key",
         F.col("pos").cast("int").alias("pos"),
@@ -99,7 +112,7 @@ def hourly_observations(archive: DataFrame, sources: Iterable[str] = (TRUTH_SOUR
         parse_instant(F.col("time_text")).alias("time"),
         "location_id",
         F.lit(TRUTH_SOURCE).alias("source"),
-        *[_element(a).alias(m) for a, m in zip(HOURLY_ARRAYS, MEASURES)],
+        *MEASURES,
     )
 
 
@@ -135,13 +148,13 @@ def baseline_predictions(archive: DataFrame, hours: int = 6, version: str = BASE
     """Baseline nowcast: the first ``hours`` (at most 6) forecast steps of each
     provider forecast payload, horizon = position + 1."""
     parsed = parse_hourly(distinct_objects(archive, [FORECAST_SOURCE]))
-    rows = _explode_hourly(parsed, min(hours, 6))
+    rows = _elements(parsed, min(hours, 6))
     return rows.select(
         F.col("ingested_at").alias("created_at"),
         parse_instant(F.col("time_text")).alias("valid_time"),
         "location_id",
         (F.col("pos") + 1).cast("int").alias("horizon_hours"),
-        *[_element(a).alias(m) for a, m in zip(HOURLY_ARRAYS[:3], TARGETS)],
+        *TARGETS,
         F.lit(version).alias("model_version"),
     )
 
@@ -166,11 +179,8 @@ def point_model_forecasts(
     element.
     """
     parsed = parse_hourly(distinct_objects(archive, exclude=provider_sources))
-    rows = _explode_hourly(parsed).select(
-        "*",
-        parse_instant(F.col("time_text")).alias("valid_time"),
-        parse_instant(F.get(F.col("p.hourly.time"), F.lit(0))).alias("run_time"),
-    ).where(F.col("valid_time").isNotNull())
+    parsed = parsed.withColumn("run_time", parse_instant(F.get(F.col("p.hourly.time"), F.lit(0))))
+    rows = _elements(parsed).withColumn("valid_time", parse_instant(F.col("time_text"))).where(F.col("valid_time").isNotNull())
     out = rows.select(
         "object_key",
         F.col("ingested_at").alias("fetched_at"),
@@ -179,7 +189,7 @@ def point_model_forecasts(
         "location_id",
         model_alias(F.col("source"), aliases).alias("model"),
         F.bround(epoch_hours_between(F.col("valid_time"), F.col("run_time")), 0).cast("int").alias("horizon_hours"),
-        *[_element(a).alias(m) for a, m in zip(HOURLY_ARRAYS, MEASURES)],
+        *MEASURES,
         "pos",
     )
     cols = ["fetched_at", "run_time", "location_id", "model", "horizon_hours", *MEASURES]
