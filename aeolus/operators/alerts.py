@@ -217,3 +217,29 @@ def alert_events(alerts: DataFrame) -> DataFrame:
         F.col("location_id").alias("key"), F.col("id").alias("alert_id"), "rule_id", "location_id", "triggered_at",
         F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+EVALUATE_RULES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM observations),
+long AS (
+  SELECT time, location_id, source, m.metric, m.value
+  FROM o, LATERAL (VALUES ('temperature_c', temperature_c), ('precipitation_mm', precipitation_mm),
+                          ('wind_speed_ms', wind_speed_ms), ('wind_direction_deg', wind_direction_deg),
+                          ('humidity_pct', humidity_pct), ('pressure_hpa', pressure_hpa),
+                          ('cloud_cover_pct', cloud_cover_pct)) AS m(metric, value)
+  WHERE m.value IS NOT NULL AND NOT isnan(m.value))
+SELECT l.time, l.location_id, l.source, r.rule_id, r.metric, l.value, r.threshold,
+       coalesce(r.severity, 'warning') AS severity, r.message
+FROM long l JOIN alert_rules r ON l.metric = r.metric
+WHERE (r.operator = 'gt' AND l.value > r.threshold) OR (r.operator = 'gte' AND l.value >= r.threshold)
+   OR (r.operator = 'lt' AND l.value < r.threshold) OR (r.operator = 'lte' AND l.value <= r.threshold)
+"""
+
+SUPPRESS_RECENT_ALERTS_SQL = """
+WITH m AS (""" + EVALUATE_RULES_SQL + """)
+SELECT time, location_id, rule_id, metric, value, threshold, severity, message
+FROM m WHERE source = 'hourly_feed' AND NOT EXISTS (
+  SELECT 1 FROM alert_history a
+  WHERE a.location_id = m.location_id AND a.rule_id = m.rule_id AND a.triggered_at > m.time - INTERVAL 1800 SECOND)
+"""

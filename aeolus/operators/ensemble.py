@@ -308,3 +308,20 @@ def apply_ensemble(
         *cols, F.lit(ENSEMBLE_VERSION).alias("model_version"),
     )
     return pred.where(F.col("temperature_c").isNotNull() | F.col("precipitation_mm").isNotNull() | F.col("wind_speed_ms").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+MEMBER_TRAINING_ROWS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id, model_version, valid_time
+                                              ORDER BY created_at DESC, horizon_hours DESC) AS rn
+                 FROM predictions
+                 WHERE model_version IN ('gmx_corrected', 'gmx_raw', 'aix_raw', 'rgn_raw', 'baseline_v0'))
+  WHERE rn = 1),
+truth AS (SELECT DISTINCT location_id, time, temperature_c, precipitation_mm, wind_speed_ms
+          FROM observations WHERE source = 'hourly_feed')
+SELECT l.location_id, l.valid_time, l.model_version, l.horizon_hours, l.temperature_c, l.precipitation_mm,
+       l.wind_speed_ms, t.temperature_c AS obs_temperature_c, t.precipitation_mm AS obs_precipitation_mm,
+       t.wind_speed_ms AS obs_wind_speed_ms
+FROM latest l JOIN truth t ON l.location_id = t.location_id AND l.valid_time = t.time
+"""

@@ -139,3 +139,29 @@ def feature_rows(
 def latest_features(features: DataFrame) -> DataFrame:
     """Newest stored feature row per location."""
     return latest_by(features, ["location_id"], ["time"], ["time", *FEATURE_COLUMNS])
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+LAG_FEATURES_SQL = """
+WITH s AS (SELECT DISTINCT time, location_id, temperature_c, precipitation_mm, wind_speed_ms
+           FROM observations WHERE source = 'hourly_feed')
+SELECT time, location_id,
+       lag(temperature_c, 1) OVER w AS temperature_c_lag_1,
+       lag(temperature_c, 4) OVER w AS temperature_c_lag_4,
+       temperature_c - lag(temperature_c, 1) OVER w AS temperature_c_diff_1,
+       lag(precipitation_mm, 1) OVER w AS precipitation_mm_lag_1,
+       lag(wind_speed_ms, 1) OVER w AS wind_speed_ms_lag_1,
+       wind_speed_ms - lag(wind_speed_ms, 1) OVER w AS wind_speed_ms_diff_1
+FROM s WINDOW w AS (PARTITION BY location_id ORDER BY time)
+"""
+
+ROLLING_FEATURES_SQL = """
+WITH s AS (SELECT DISTINCT time, location_id, temperature_c, precipitation_mm, wind_speed_ms
+           FROM observations WHERE source = 'hourly_feed')
+SELECT time, location_id,
+       avg(temperature_c) OVER w3 AS temperature_c_roll_3, avg(temperature_c) OVER w12 AS temperature_c_roll_12,
+       avg(precipitation_mm) OVER w3 AS precipitation_mm_roll_3, avg(precipitation_mm) OVER w12 AS precipitation_mm_roll_12,
+       avg(wind_speed_ms) OVER w3 AS wind_speed_ms_roll_3, avg(wind_speed_ms) OVER w12 AS wind_speed_ms_roll_12
+FROM s WINDOW w3 AS (PARTITION BY location_id ORDER BY time ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+              w12 AS (PARTITION BY location_id ORDER BY time ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""

@@ -150,3 +150,71 @@ def recent_alerts(alert_history: DataFrame, limit: int = 50, start=None, end=Non
         "location_id", F.col("rank").cast("int").alias("rank"), "id", "triggered_at", "rule_id", "severity",
         "metric", "value", "threshold", "message", "observation_time",
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+LATEST_PREDICTIONS_SQL = """
+SELECT location_id, model_version, horizon_hours, created_at, valid_time, temperature_c, precipitation_mm, wind_speed_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id, model_version, horizon_hours
+                                   ORDER BY created_at DESC, valid_time DESC) AS rn FROM predictions)
+WHERE rn = 1
+"""
+
+LATEST_MEMBER_FORECASTS_SQL = """
+SELECT location_id, model_version, valid_time, created_at, horizon_hours, temperature_c, precipitation_mm, wind_speed_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id, model_version, valid_time
+                                   ORDER BY created_at DESC, horizon_hours DESC) AS rn
+      FROM predictions
+      WHERE model_version IN ('gmx_corrected', 'gmx_raw', 'aix_raw', 'rgn_raw', 'baseline_v0'))
+WHERE rn = 1
+"""
+
+LATEST_OBSERVATION_SQL = """
+SELECT location_id, time, temperature_c, precipitation_mm, wind_speed_ms, wind_direction_deg, humidity_pct,
+       pressure_hpa, cloud_cover_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY time DESC) AS rn
+      FROM (SELECT DISTINCT * FROM observations) WHERE source = 'hourly_feed')
+WHERE rn = 1
+"""
+
+RECENT_HISTORY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM observations),
+newest AS (SELECT *, row_number() OVER (PARTITION BY location_id, source ORDER BY time DESC) AS k FROM o)
+SELECT location_id, source,
+       CAST(row_number() OVER (PARTITION BY location_id, source ORDER BY time) AS INTEGER) AS rank,
+       time, temperature_c, precipitation_mm, wind_speed_ms, wind_direction_deg, humidity_pct, pressure_hpa, cloud_cover_pct
+FROM newest WHERE k <= 72
+"""
+
+RECENT_ALERTS_SQL = """
+SELECT location_id, CAST(rank AS INTEGER) AS rank, id, triggered_at, rule_id, severity, metric, value, threshold,
+       message, observation_time
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY triggered_at DESC, id DESC) AS rank
+      FROM alert_history)
+WHERE rank <= 50
+"""
+
+UPSERT_NWP_SQL = """
+SELECT run_time, valid_time, location_id, model, horizon_hours, temperature_c, precipitation_mm, wind_speed_ms,
+       wind_direction_deg, humidity_pct, pressure_hpa, cloud_cover_pct, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY run_time, valid_time, location_id, model
+                                   ORDER BY fetched_at DESC, horizon_hours DESC, temperature_c DESC NULLS LAST,
+                                            precipitation_mm DESC NULLS LAST, wind_speed_ms DESC NULLS LAST,
+                                            wind_direction_deg DESC NULLS LAST, humidity_pct DESC NULLS LAST,
+                                            pressure_hpa DESC NULLS LAST, cloud_cover_pct DESC NULLS LAST) AS rn
+      FROM nwp_forecasts)
+WHERE rn = 1
+"""
+
+LATEST_RUN_SQL = """
+WITH cur AS (""" + UPSERT_NWP_SQL + """)
+SELECT * FROM cur c
+WHERE run_time = (SELECT max(run_time) FROM cur d WHERE d.location_id = c.location_id AND d.model = c.model)
+"""
+
+RAW_PREDICTIONS_SQL = """
+WITH cur AS (""" + UPSERT_NWP_SQL + """)
+SELECT fetched_at AS created_at, valid_time, location_id, horizon_hours, temperature_c, precipitation_mm, wind_speed_ms,
+       model || '_raw' AS model_version
+FROM cur
+"""

@@ -224,3 +224,46 @@ def union_predictions(*parts: DataFrame) -> DataFrame:
 
 
 OBSERVATION_COLUMNS = ("time", "location_id", "source", *MEASURES)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+OBSERVED_LOCATIONS_SQL = "SELECT DISTINCT location_id FROM observations ORDER BY location_id"
+
+ROW_COUNTS_SQL = """
+SELECT location_id, 'observations' AS table_name, source AS detail, count(*) AS n_rows FROM observations GROUP BY 1, 3
+UNION ALL
+SELECT location_id, 'nwp_forecasts', model, count(*) FROM nwp_forecasts GROUP BY 1, 3
+UNION ALL
+SELECT location_id, 'predictions', model_version, count(*) FROM predictions GROUP BY 1, 3
+"""
+
+OBSERVATION_SERIES_SQL = """
+WITH o AS (SELECT DISTINCT location_id, time, temperature_c, wind_speed_ms, precipitation_mm FROM observations
+           WHERE source = 'hourly_feed'
+             AND time BETWEEN TIMESTAMPTZ '2025-03-22 00:00:00+00' AND TIMESTAMPTZ '2025-03-23 00:00:00+00')
+SELECT location_id, 'temperature_c' AS variable, time, temperature_c AS value FROM o
+UNION ALL SELECT location_id, 'wind_speed_ms', time, wind_speed_ms FROM o
+UNION ALL SELECT location_id, 'precipitation_mm', time, precipitation_mm FROM o
+"""
+
+BEST_FORECAST_SQL = """
+WITH champs AS (SELECT DISTINCT location_id, variable, model_version FROM model_champions),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id, model_version, horizon_hours
+                                              ORDER BY created_at DESC, valid_time DESC) AS rn FROM predictions)
+  WHERE rn = 1),
+rows AS (
+  SELECT l.location_id, l.valid_time, c.variable, l.model_version, l.horizon_hours,
+         CASE c.variable WHEN 'temperature_c' THEN l.temperature_c WHEN 'precipitation_mm' THEN l.precipitation_mm
+                         ELSE l.wind_speed_ms END AS value
+  FROM latest l JOIN champs c USING (location_id, model_version))
+SELECT location_id, valid_time,
+       CAST(arg_min(horizon_hours, variable || lpad(CAST(horizon_hours AS VARCHAR), 6, '0')) AS INTEGER) AS horizon_hours,
+       arg_max(value, horizon_hours) FILTER (WHERE variable = 'temperature_c') AS temperature_c,
+       arg_max(value, horizon_hours) FILTER (WHERE variable = 'precipitation_mm') AS precipitation_mm,
+       arg_max(value, horizon_hours) FILTER (WHERE variable = 'wind_speed_ms') AS wind_speed_ms,
+       map_from_entries(list(DISTINCT {'k': variable, 'v': model_version})) AS sources
+FROM rows GROUP BY location_id, valid_time
+"""
+
+CHAMPION_SUMMARY_LOCATIONS_SQL = "SELECT DISTINCT location_id FROM model_champions"

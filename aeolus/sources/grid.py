@@ -114,3 +114,27 @@ def grid_forecasts(grid: DataFrame, locations: DataFrame, model: str = GRID_MODE
 
 
 FORECAST_COLUMNS = ("run_time", "valid_time", "location_id", "model", "horizon_hours", *MEASURES)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+NORMALIZE_GRID_UNITS_SQL = """
+SELECT run_time, horizon_hours, layer, latitude, longitude,
+       CASE field WHEN 't2m' THEN 'temperature_c' WHEN 'sp' THEN 'pressure_hpa' WHEN 'r2' THEN 'humidity_pct'
+                  WHEN 'tp' THEN 'precipitation_mm' ELSE 'cloud_cover_pct' END AS variable,
+       CASE WHEN isnan(value) THEN NULL
+            WHEN field = 't2m' THEN value - 273.15 WHEN field = 'sp' THEN value / 100 ELSE value END AS value
+FROM grid_values WHERE field IN ('t2m', 'r2', 'sp', 'tp', 'tcc')
+"""
+
+PIVOT_GRID_FIELDS_SQL = """
+SELECT run_time, horizon_hours, latitude, longitude,
+       arg_min_null(value, layer) FILTER (WHERE field = 't2m') AS t2m,
+       arg_min_null(value, layer) FILTER (WHERE field = 'r2') AS r2,
+       arg_min_null(value, layer) FILTER (WHERE field = 'sp') AS sp,
+       arg_min_null(value, layer) FILTER (WHERE field = 'tp') AS tp,
+       arg_min_null(value, layer) FILTER (WHERE field = 'tcc') AS tcc,
+       arg_min_null(value, layer) FILTER (WHERE field = 'u10') AS u10,
+       arg_min_null(value, layer) FILTER (WHERE field = 'v10') AS v10
+FROM grid_values WHERE field IN ('t2m', 'r2', 'sp', 'tp', 'tcc', 'u10', 'v10')
+GROUP BY run_time, horizon_hours, latitude, longitude
+"""
