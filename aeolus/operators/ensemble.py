@@ -40,6 +40,8 @@ from aeolus.session import cut_lineage
 N_FEATURES = len(ENSEMBLE_MEMBERS) + 3
 FEATURE_NAMES = (*ENSEMBLE_MEMBERS, "horizon_hours", "hour_sin", "hour_cos")
 FRAME_KEY = ("location_id", "target")
+# A feature whose standard deviation is below this is constant and is not scaled.
+CONSTANT_SCALE = 10 * np.finfo(float).eps
 
 
 def member_training_rows(members: DataFrame, truth: DataFrame) -> DataFrame:
@@ -117,13 +119,14 @@ def _standardise(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     second = with_m.groupBy(*keys).agg(
         *[F.sum(F.coalesce((_x(j) - F.col(f"m{j}")) * (_x(j) - F.col(f"m{j}")), F.lit(0.0))).alias(f"ss{j}") for j in range(N_FEATURES)]
     )
+    def scale(j: int) -> Column:
+        sd = F.sqrt(F.col(f"ss{j}") / F.col("n"))
+        return F.when(sd < F.lit(CONSTANT_SCALE), F.lit(1.0)).otherwise(sd)
+
     stats = first.join(second, keys).select(
         *keys, "n", "ybar",
         F.array(*[F.col(f"m{j}") for j in range(N_FEATURES)]).alias("means"),
-        F.array(*[
-            F.when(F.sqrt(F.col(f"ss{j}") / F.col("n")) == 0, F.lit(1.0)).otherwise(F.sqrt(F.col(f"ss{j}") / F.col("n")))
-            for j in range(N_FEATURES)
-        ]).alias("scales"),
+        F.array(*[scale(j) for j in range(N_FEATURES)]).alias("scales"),
     )
     z = [F.coalesce((_x(j) - F.col("means")[j]) / F.col("scales")[j], F.lit(0.0)) for j in range(N_FEATURES)]
     rows = frame.join(stats, keys).select(*keys, F.array(*z).alias("z"), (F.col("label") - F.col("ybar")).alias("yc"), "label")
