@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aeolus.constants import ALERT_COOLDOWN_SECONDS, MEASURES, TRUTH_SOURCE
 from aeolus.functions.numeric import nan_to_null
 from aeolus.functions.times import seconds
+from aeolus.session import spread
 
 RULE_COLUMNS = ("rule_id", "metric", "operator", "threshold", "severity", "message")
 
@@ -141,9 +142,9 @@ def alert_cooldown(
         "location_id", "rule_id", "_t", "_part", "_off", F.lit(True).alias("fired")
     )
     chunk = F.floor(F.col("_session") / F.lit(SESSIONS_PER_SCAN)).alias("_chunk")
+    multi = sessions.where(F.col("_size") > 1).select("location_id", "rule_id", "_t", "_part", "_off", "_prior", "_session", chunk)
     scanned = (
-        sessions.where(F.col("_size") > 1)
-        .select("location_id", "rule_id", "_t", "_part", "_off", "_prior", "_session", chunk)
+        spread(multi, ["location_id", "rule_id", "_chunk"])
         .groupBy("location_id", "rule_id", "_chunk")
         .applyInPandas(lambda pdf: _cooldown_sessions(pdf, cooldown_us), COOLDOWN_SCHEMA)
     )

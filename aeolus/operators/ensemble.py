@@ -141,26 +141,55 @@ def _gram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _gauss_jordan(m: Column, b: Column, d: int) -> Column:
+    """Solve the symmetric positive-definite system [M | I | b] by Gauss-Jordan
+    elimination without pivoting, as array expressions evaluated in the JVM.
+    Returns the reduced augmented matrix, row-major with width 2d + 1: columns
+    d..2d-1 hold M^-1 and column 2d holds M^-1 b."""
+    w = 2 * d + 1
+
+    def init(idx: Column) -> Column:
+        r, c = F.floor(idx / w).cast("int"), (idx % w).cast("int")
+        return (
+            F.when(c < d, m[r * d + c])
+            .when(c == 2 * d, b[r])
+            .when(c - d == r, F.lit(1.0))
+            .otherwise(F.lit(0.0))
+        )
+
+    cells = F.sequence(F.lit(0), F.lit(d * w - 1))
+
+    def step(acc: Column, k: Column) -> Column:
+        def cell(idx: Column) -> Column:
+            r, c = F.floor(idx / w).cast("int"), (idx % w).cast("int")
+            pivot_row = acc[k * w + c] / acc[k * w + k]
+            return F.when(r == k, pivot_row).otherwise(acc[idx] - acc[r * w + k] * pivot_row)
+
+        return F.transform(cells, cell)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(d - 1)), F.transform(cells, init), step)
+
+
 def _solve_alphas(stats: DataFrame, gram: DataFrame, keys: Sequence[str], alphas: Sequence[float]) -> DataFrame:
-    """For each key and alpha: coefficients and the inverse of Z'Z + aI, both
-    flattened.  One row per key goes through numpy."""
-    keys = list(keys)
+    """For each key and alpha, the reduced system of (Z'Z + aI) w = Z'(y - ybar),
+    computed in the JVM on one row per key and alpha (see ``_unpack_solution``)."""
     d = N_FEATURES
-    schema = ", ".join(f"{k} string" for k in keys) + ", alpha double, coefs array<double>, inv array<double>"
-    alist = [float(a) for a in alphas]
+    per_alpha = gram.select(*keys, "gram", "zty", F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha"))
+    ridge = F.transform(
+        F.sequence(F.lit(0), F.lit(d * d - 1)),
+        lambda i: F.col("gram")[i] + F.when(F.floor(i / d) == i % d, F.col("alpha")).otherwise(F.lit(0.0)),
+    )
+    return per_alpha.select(*keys, "alpha", _gauss_jordan(ridge, F.col("zty"), d).alias("solution"))
 
-    def solve(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                g = np.asarray(r.gram, dtype=float).reshape(d, d)
-                b = np.asarray(r.zty, dtype=float)
-                for a in alist:
-                    inv = np.linalg.inv(g + a * np.eye(d))
-                    out.append((*[getattr(r, k) for k in keys], a, (inv @ b).tolist(), inv.ravel().tolist()))
-            yield pd.DataFrame(out, columns=[*keys, "alpha", "coefs", "inv"])
 
-    return gram.select(*keys, "gram", "zty").mapInPandas(solve, schema)
+def _unpack_solution(solved: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Split a materialised solution into ``coefs`` and the flattened ``inv``."""
+    d = N_FEATURES
+    w = 2 * d + 1
+    sol = F.col("solution")
+    inv = F.transform(F.sequence(F.lit(0), F.lit(d * d - 1)), lambda i: sol[(F.floor(i / d) * w + d + i % d).cast("int")])
+    coefs = F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda j: sol[j * w + 2 * d])
+    return solved.select(*keys, "alpha", coefs.alias("coefs"), inv.alias("inv"))
 
 
 def fit_ridge(frame: DataFrame, keys: Sequence[str] = FRAME_KEY, alphas: Sequence[float] = RIDGE_ALPHAS) -> DataFrame:
@@ -171,14 +200,13 @@ def fit_ridge(frame: DataFrame, keys: Sequence[str] = FRAME_KEY, alphas: Sequenc
     rows, stats = _standardise(cut_lineage(frame.select(*keys, "features", "label")), keys)
     rows = cut_lineage(rows.join(stats.select(*keys, "n"), keys))
     stats = cut_lineage(stats)
-    solved = cut_lineage(_solve_alphas(stats, _gram(rows, keys), keys, alphas))
+    solved = _unpack_solution(cut_lineage(_solve_alphas(stats, _gram(rows, keys), keys, alphas)), keys)
     d = N_FEATURES
-    z = F.col("z")
-    pred = F.aggregate(F.sequence(F.lit(0), F.lit(d - 1)), F.lit(0.0), lambda acc, j: acc + z[j] * F.col("coefs")[j])
-    quad = F.aggregate(
-        F.sequence(F.lit(0), F.lit(d * d - 1)), F.lit(0.0),
-        lambda acc, i: acc + z[F.floor(i / d).cast("int")] * F.col("inv")[i] * z[(i % d).cast("int")],
-    )
+    z, coefs, inv = F.col("z"), F.col("coefs"), F.col("inv")
+    # Written out term by term (d is fixed) so the row-level arithmetic stays
+    # in generated code rather than interpreted lambdas.
+    pred = sum((z[j] * coefs[j] for j in range(d)), F.lit(0.0))
+    quad = sum((z[j] * inv[j * d + k] * z[k] for j in range(d) for k in range(d)), F.lit(0.0))
     loo = rows.join(solved, keys).select(
         *keys, "alpha",
         ((F.col("yc") - pred) / (F.lit(1.0) - (F.lit(1.0) / F.col("n") + quad))).alias("loo"),

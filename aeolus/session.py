@@ -59,8 +59,26 @@ def new_workspace(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return a DataFrame that
-    reads it back, so later stages re-plan from a short lineage and a lost
-    executor recomputes from the checkpoint, not from the sources."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet below the checkpoint folder and return a
+    DataFrame that reads it back.
+
+    Later stages re-plan from a short lineage, and a lost executor recomputes
+    from the shared copy rather than from the sources.  Writing a table (rather
+    than ``DataFrame.checkpoint``) computes ``df`` once instead of twice.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/aeolus/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over every core of the cluster.
+
+    Used in front of compute-heavy grouped Python stages: their inputs are
+    small in bytes, so adaptive execution would otherwise coalesce them into a
+    few tasks and run the groups one after another.  A later grouping on the
+    same keys reuses this partitioning without another shuffle.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(n, *keys)
