@@ -204,13 +204,13 @@ def fit_ridge(frame: DataFrame, keys: Sequence[str] = FRAME_KEY, alphas: Sequenc
     d = N_FEATURES
     z, coefs, inv = F.col("z"), F.col("coefs"), F.col("inv")
     # Written out term by term (d is fixed) so the row-level arithmetic stays
-    # in generated code rather than interpreted lambdas.
+    # in generated code rather than interpreted lambdas: u = A^-1 z first,
+    # then the leverage z'u.
     pred = sum((z[j] * coefs[j] for j in range(d)), F.lit(0.0))
-    quad = sum((z[j] * inv[j * d + k] * z[k] for j in range(d) for k in range(d)), F.lit(0.0))
-    loo = rows.join(solved, keys).select(
-        *keys, "alpha",
-        ((F.col("yc") - pred) / (F.lit(1.0) - (F.lit(1.0) / F.col("n") + quad))).alias("loo"),
-    )
+    u = [sum((inv[j * d + k] * z[k] for k in range(d)), F.lit(0.0)).alias(f"_u{j}") for j in range(d)]
+    step = rows.join(solved, keys).select(*keys, "alpha", "n", "z", (F.col("yc") - pred).alias("_e"), *u)
+    quad = sum((F.col("z")[j] * F.col(f"_u{j}") for j in range(d)), F.lit(0.0))
+    loo = step.select(*keys, "alpha", (F.col("_e") / (F.lit(1.0) - (F.lit(1.0) / F.col("n") + quad))).alias("loo"))
     score = loo.groupBy(*keys, "alpha").agg(F.avg(F.col("loo") * F.col("loo")).alias("loo_mse"))
     best = score.groupBy(*keys).agg(F.min(F.struct("loo_mse", "alpha")).alias("b")).select(*keys, F.col("b.alpha").alias("alpha"))
     chosen = solved.join(best, [*keys, "alpha"])
@@ -272,7 +272,13 @@ def ensemble_gate(
     )
     fit_keys = sizes.where((F.col("n") >= min_samples) & (F.col("n_hold") >= min_holdout)).select(*FRAME_KEY)
     eligible = split.join(fit_keys, list(FRAME_KEY), "left_semi")
-    trained = fit_ridge(eligible.where(F.col("split") == "train").select(*FRAME_KEY, "features", "label"))
+    # The train-split fit and the all-rows refit run as one multi-pass job over
+    # (location, target, variant); only promoted frames keep their refit.
+    variants = eligible.where(F.col("split") == "train").withColumn("variant", F.lit("train")).unionByName(
+        eligible.withColumn("variant", F.lit("all"))
+    )
+    fits = cut_lineage(fit_ridge(variants.select(*FRAME_KEY, "variant", "features", "label"), [*FRAME_KEY, "variant"]))
+    trained = fits.where(F.col("variant") == "train").drop("variant")
     hold = eligible.where(F.col("split") == "holdout").join(trained, list(FRAME_KEY))
     pred = predict_ridge(F.col("features"), F.col("means"), F.col("scales"), F.col("coefs"), F.col("intercept"))
     ens = hold.groupBy(*FRAME_KEY).agg(F.avg(F.abs(pred - F.col("label"))).alias("ensemble_mae"))
@@ -293,9 +299,8 @@ def ensemble_gate(
         F.coalesce(promoted, F.lit(False)).alias("promoted"),
         reason.alias("reason"),
     )
-    decisions = cut_lineage(decisions)
     winners = decisions.where("promoted").select(*FRAME_KEY, F.col("ensemble_mae").alias("holdout_mae"), "best_member", "best_member_mae")
-    refit = fit_ridge(split.join(winners.select(*FRAME_KEY), list(FRAME_KEY), "left_semi").select(*FRAME_KEY, "features", "label"))
+    refit = fits.where(F.col("variant") == "all").drop("variant")
     models = refit.join(winners, list(FRAME_KEY)).select(
         *FRAME_KEY,
         F.array(*[F.lit(m) for m in ENSEMBLE_MEMBERS]).alias("members"),

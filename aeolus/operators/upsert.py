@@ -44,7 +44,9 @@ def key_conflicts(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     """Each batch row with ``status``: 'conflict' when its key is already stored
     or repeats within the batch, else 'appended'.  Rows compare by key only."""
     keys = list(keys)
-    stored = existing.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    # Only stored keys that the batch could collide with matter.
+    batch_keys = batch.select(*keys).distinct()
+    stored = existing.select(*keys).join(batch_keys, keys, "left_semi").distinct().withColumn("_stored", F.lit(True))
     counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     flagged = batch.join(counts, keys).join(stored, keys, "left")
     status = F.when(F.col("_stored") | (F.col("_n") > 1), F.lit("conflict")).otherwise(F.lit("appended"))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus import storage
-from aeolus.constants import CHAMPION_HOURS, DEFAULT_AS_OF, GRID_MODEL, MEASURES
+from aeolus.constants import CHAMPION_HOURS, DEFAULT_AS_OF, GRID_CORRECTED, GRID_MODEL, MEASURES
 from aeolus.functions.times import hours, ts
-from aeolus.operators import cycles, ensemble_models, predictions, verification
+from aeolus.operators import correction, cycles, ensemble_models, predictions, verification
 from aeolus.operators.latest import current_forecasts
 from aeolus.operators.serving import CHAMPION_COLUMNS, stored_champions
 from aeolus.operators.upsert import merge_last_write
@@ -80,12 +80,17 @@ def resolved_grid_forecasts(
     return rows
 
 
-def grid_cycle(spark: SparkSession, root: str, request_time: datetime = DEFAULT_AS_OF + timedelta(hours=6)) -> DataFrame:
+def grid_cycle(
+    spark: SparkSession,
+    root: str,
+    request_time: datetime = DEFAULT_AS_OF + timedelta(hours=6),
+    correction_models: str | None = None,
+) -> DataFrame:
     """Newest available grid run -> forecast rows for every location.
 
     Rows are upserted into the forecast table and appended as raw
-    predictions; corrected predictions follow where a correction model is
-    registered (none in a fresh workspace).
+    predictions; corrected predictions follow for locations with a promoted
+    model in ``correction_models`` (a stored correction-gate table).
     """
     t = Tables(spark, root)
     ws = new_workspace(spark, "grid_cycle")
@@ -95,6 +100,13 @@ def grid_cycle(spark: SparkSession, root: str, request_time: datetime = DEFAULT_
     upsert_nwp_table(spark, f"{ws}/nwp_forecasts", fetched, f"{ws}/staging")
     raw = predictions.raw_predictions(fetched)
     storage.append_table(raw.select(*predictions.PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")
+    if correction_models is not None:
+        models = spark.read.parquet(correction_models)
+        both = correction.apply_correction(fetched, models)
+        corrected = both.where(F.col("model_version") == GRID_CORRECTED).join(
+            models.where("promoted").select("location_id").distinct(), "location_id", "left_semi"
+        )
+        storage.append_table(corrected.select(*predictions.PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")
     return rows
 
 

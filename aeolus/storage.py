@@ -39,11 +39,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _clustered(df: DataFrame, time_col: str, sort: Sequence[str]) -> DataFrame:
+    """Range-partition by (date, sort columns) so each task writes a contiguous
+    key range: few files per date, and a hot location or a busy day is split
+    across tasks by the sampled range bounds instead of landing in one task."""
+    cols = [PARTITION_COLUMN, *(sort or [time_col])]
+    return with_partition_date(df, time_col).repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
 def write_table(df: DataFrame, path: str, time_col: str, sort: Sequence[str] = ()) -> None:
     """Replace the partitions present in ``df`` (dynamic overwrite)."""
-    out = with_partition_date(df, time_col).repartition(PARTITION_COLUMN)
-    if sort:
-        out = out.sortWithinPartitions(*sort)
+    out = _clustered(df, time_col, sort)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -73,9 +79,7 @@ def upsert_table(
     """
     batch = batch.where(F.col(time_col).isNotNull())
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = with_partition_date(batch, time_col).select(PARTITION_COLUMN).distinct()
-        existing = stored.join(touched, PARTITION_COLUMN, "left_semi").select(*columns)
+        existing = read_touched(spark, path, batch, time_col).select(*columns)
     else:
         existing = spark.createDataFrame([], batch.select(*columns).schema)
     merged = merge_last_write(existing, batch, keys, columns, batch_order)
@@ -87,10 +91,20 @@ def upsert_table(
     return read_table(spark, path, columns)
 
 
+def read_touched(spark: SparkSession, path: str, batch: DataFrame, time_col: str) -> DataFrame:
+    """The stored partitions that ``batch`` touches.
+
+    The touched dates are a short list (one value per day in the batch), so
+    they are fetched and applied as a literal partition filter: the scan then
+    lists and reads only those date folders.
+    """
+    dates = [r[0] for r in with_partition_date(batch, time_col).select(PARTITION_COLUMN).distinct().collect()]
+    return spark.read.parquet(path).where(F.col(PARTITION_COLUMN).isin(dates))
+
+
 def append_table(df: DataFrame, path: str, time_col: str) -> None:
     (
-        with_partition_date(df, time_col)
-        .repartition(PARTITION_COLUMN)
+        _clustered(df, time_col, ())
         .write.mode("append")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
