@@ -52,3 +52,29 @@ def resolve_available_run(requests: DataFrame, grid: DataFrame, max_steps_back:
         F.coalesce(F.col("found"), fallback).alias("run_time"),
         F.col("found").isNotNull().alias("available"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+ASSIGN_CYCLE_SQL = """
+WITH r AS (
+  SELECT fetched_at AS request_time, run_time,
+         to_timestamp(floor((epoch(fetched_at) - 5 * 3600) / 21600) * 21600) AS expected_run
+  FROM nwp_forecasts WHERE model = 'gmx')
+SELECT request_time, any_value(expected_run) AS expected_run, bool_and(run_time = expected_run) AS matches
+FROM r GROUP BY request_time
+"""
+
+RESOLVE_AVAILABLE_RUN_SQL = """
+WITH req AS (
+  SELECT unnest(range(TIMESTAMPTZ '2025-03-21 12:00:00+00', TIMESTAMPTZ '2025-03-23 12:00:01+00', INTERVAL 1 HOUR))
+         AS request_time),
+e AS (SELECT request_time, to_timestamp(floor((epoch(request_time) - 5 * 3600) / 21600) * 21600) AS expected_run FROM req),
+landed AS (SELECT DISTINCT run_time FROM grid_values WHERE horizon_hours = 1),
+hit AS (
+  SELECT e.request_time, max(l.run_time) AS found FROM e JOIN landed l
+    ON l.run_time IN (e.expected_run, e.expected_run - INTERVAL 6 HOUR, e.expected_run - INTERVAL 12 HOUR)
+  GROUP BY e.request_time)
+SELECT e.request_time, e.expected_run, coalesce(h.found, e.expected_run - INTERVAL 18 HOUR) AS run_time,
+       h.found IS NOT NULL AS available
+FROM e LEFT JOIN hit h USING (request_time)
+"""

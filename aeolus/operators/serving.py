@@ -267,3 +267,66 @@ FROM rows GROUP BY location_id, valid_time
 """
 
 CHAMPION_SUMMARY_LOCATIONS_SQL = "SELECT DISTINCT location_id FROM model_champions"
+
+LOCALIZE_TIMES_SQL = """
+SELECT o.time, o.location_id, o.source, coalesce(l.timezone, 'UTC') AS timezone,
+       CAST(hour(timezone(coalesce(l.timezone, 'UTC'), o.time)) AS INTEGER) AS local_hour,
+       CAST(minute(timezone(coalesce(l.timezone, 'UTC'), o.time)) AS INTEGER) AS local_minute,
+       CAST(day(timezone(coalesce(l.timezone, 'UTC'), o.time)) AS INTEGER) AS local_day,
+       CAST(month(timezone(coalesce(l.timezone, 'UTC'), o.time)) AS INTEGER) AS local_month
+FROM observations o JOIN locations l ON o.location_id = l.location_id
+"""
+
+FORECAST_WITH_FRESHNESS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id, model_version, horizon_hours
+                                              ORDER BY created_at DESC, valid_time DESC) AS rn FROM predictions)
+  WHERE rn = 1),
+fresh AS (SELECT location_id, CASE WHEN count(DISTINCT time) >= 2 THEN max(time) END AS features_time
+          FROM observations WHERE source = 'hourly_feed' GROUP BY location_id)
+SELECT l.location_id, l.model_version, l.horizon_hours, l.valid_time, l.created_at, l.temperature_c,
+       l.precipitation_mm, l.wind_speed_ms, f.features_time
+FROM latest l LEFT JOIN fresh f USING (location_id)
+"""
+
+RAW_VS_CORRECTED_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id, model_version, horizon_hours
+                                              ORDER BY created_at DESC, valid_time DESC) AS rn
+                 FROM predictions WHERE model_version IN ('gmx_raw', 'gmx_corrected'))
+  WHERE rn = 1),
+r AS (SELECT * FROM latest WHERE model_version = 'gmx_raw'),
+c AS (SELECT * FROM latest WHERE model_version = 'gmx_corrected'),
+j AS (
+  SELECT coalesce(r.location_id, c.location_id) AS location_id, coalesce(r.horizon_hours, c.horizon_hours) AS horizon_hours,
+         r.temperature_c AS raw_temperature_c, r.precipitation_mm AS raw_precipitation_mm, r.wind_speed_ms AS raw_wind_speed_ms,
+         c.temperature_c AS corr_temperature_c, c.precipitation_mm AS corr_precipitation_mm, c.wind_speed_ms AS corr_wind_speed_ms,
+         c.location_id IS NOT NULL AS has_corr,
+         c.location_id IS NOT NULL AND (r.location_id IS NULL
+           OR r.temperature_c IS DISTINCT FROM c.temperature_c OR r.precipitation_mm IS DISTINCT FROM c.precipitation_mm
+           OR r.wind_speed_ms IS DISTINCT FROM c.wind_speed_ms) AS differs
+  FROM r FULL OUTER JOIN c ON r.location_id = c.location_id AND r.horizon_hours = c.horizon_hours)
+SELECT location_id, horizon_hours, raw_temperature_c, raw_precipitation_mm, raw_wind_speed_ms,
+       corr_temperature_c, corr_precipitation_mm, corr_wind_speed_ms,
+       bool_or(has_corr) OVER (PARTITION BY location_id) AS has_model,
+       bool_or(differs) OVER (PARTITION BY location_id) AS correction_active
+FROM j
+"""
+
+UPCOMING_SERIES_SQL = """
+WITH champ AS (SELECT DISTINCT location_id, model_version AS champion_version FROM model_champions
+               WHERE variable = 'temperature_c'),
+latest AS (
+  SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY p.location_id, p.model_version, p.horizon_hours
+                                                ORDER BY p.created_at DESC, p.valid_time DESC) AS rn
+                 FROM predictions p LEFT JOIN champ c USING (location_id)
+                 WHERE p.model_version IN ('ensemble', 'gmx_corrected', 'aix_raw', 'gmx_raw')
+                    OR p.model_version = c.champion_version)
+  WHERE rn = 1 AND valid_time > TIMESTAMPTZ '2025-03-23 00:00:00+00' AND temperature_c IS NOT NULL),
+pts AS (SELECT location_id, model_version, valid_time, arg_max(temperature_c, horizon_hours) AS value
+        FROM latest GROUP BY ALL)
+SELECT p.location_id, p.model_version, p.valid_time, p.value, coalesce(p.model_version = c.champion_version, false) AS champion,
+       min(p.valid_time) OVER w AS t_min, max(p.valid_time) OVER w AS t_max, min(p.value) OVER w AS v_min, max(p.value) OVER w AS v_max
+FROM pts p LEFT JOIN champ c USING (location_id)
+WINDOW w AS (PARTITION BY p.location_id)
+"""

@@ -138,3 +138,27 @@ SELECT run_time, horizon_hours, latitude, longitude,
 FROM grid_values WHERE field IN ('t2m', 'r2', 'sp', 'tp', 'tcc', 'u10', 'v10')
 GROUP BY run_time, horizon_hours, latitude, longitude
 """
+
+WIND_FROM_COMPONENTS_SQL = """
+WITH uv AS (
+  SELECT run_time, horizon_hours, layer, latitude, longitude,
+         max(CASE WHEN field = 'u10' AND NOT isnan(value) THEN value END) AS u,
+         max(CASE WHEN field = 'v10' AND NOT isnan(value) THEN value END) AS v
+  FROM grid_values WHERE field IN ('u10', 'v10')
+  GROUP BY run_time, horizon_hours, layer, latitude, longitude)
+SELECT run_time, horizon_hours, layer, latitude, longitude, sqrt(u * u + v * v) AS wind_speed_ms,
+       CASE WHEN u = 0 AND v = 0 THEN NULL
+            ELSE ((270 - degrees(atan2(v, u))) % 360 + 360) % 360 END AS wind_direction_deg
+FROM uv
+"""
+
+NEAREST_GRID_CELL_SQL = """
+WITH c AS (
+  SELECT location_id, floor(latitude / 0.25 + 0.5) * 0.25 AS cell_latitude,
+         floor((((longitude % 360) + 360) % 360) / 0.25 + 0.5) * 0.25 AS lon
+  FROM locations)
+SELECT location_id, cell_latitude, CASE WHEN lon >= 360 THEN lon - 360 ELSE lon END AS cell_longitude,
+       EXISTS (SELECT 1 FROM grid_values g WHERE g.latitude = c.cell_latitude
+                 AND g.longitude = CASE WHEN lon >= 360 THEN lon - 360 ELSE lon END) AS has_data
+FROM c
+"""

@@ -195,3 +195,58 @@ def point_model_forecasts(
     cols = ["fetched_at", "run_time", "location_id", "model", "horizon_hours", *MEASURES]
     last = latest_by(out, ["object_key", "valid_time"], ["pos"], cols)
     return last.select("object_key", "fetched_at", "run_time", "valid_time", "location_id", "model", "horizon_hours", *MEASURES)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+HOURLY_OBSERVATIONS_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (object_key) object_key, location_id, ingested_at, body FROM payload_archive
+  WHERE source IN ('hourly_feed', 'hourly_archive') AND json_valid(body)
+  ORDER BY object_key, ingested_at DESC),
+e AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM o)
+SELECT object_key, CAST(pos AS INTEGER) AS pos, ingested_at,
+       TRY_CAST(json_extract_string(body, '$.hourly.time[' || pos || ']') AS TIMESTAMPTZ) AS time,
+       location_id, 'hourly_feed' AS source,
+       TRY_CAST(json_extract_string(body, '$.hourly.temperature_2m[' || pos || ']') AS DOUBLE) AS temperature_c,
+       TRY_CAST(json_extract_string(body, '$.hourly.precipitation[' || pos || ']') AS DOUBLE) AS precipitation_mm,
+       TRY_CAST(json_extract_string(body, '$.hourly.windspeed_10m[' || pos || ']') AS DOUBLE) AS wind_speed_ms,
+       TRY_CAST(json_extract_string(body, '$.hourly.winddirection_10m[' || pos || ']') AS DOUBLE) AS wind_direction_deg,
+       TRY_CAST(json_extract_string(body, '$.hourly.relative_humidity_2m[' || pos || ']') AS DOUBLE) AS humidity_pct,
+       TRY_CAST(json_extract_string(body, '$.hourly.surface_pressure[' || pos || ']') AS DOUBLE) AS pressure_hpa,
+       TRY_CAST(json_extract_string(body, '$.hourly.cloud_cover[' || pos || ']') AS DOUBLE) AS cloud_cover_pct
+FROM e
+"""
+
+CURRENT_OBSERVATIONS_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (object_key) object_key, location_id, body FROM payload_archive
+  WHERE source = 'current_feed' AND json_valid(body)
+  ORDER BY object_key, ingested_at DESC)
+SELECT object_key, to_timestamp(TRY_CAST(json_extract_string(body, '$.dt') AS BIGINT)) AS time, location_id,
+       'current_feed' AS source,
+       TRY_CAST(json_extract_string(body, '$.main.temp') AS DOUBLE) AS temperature_c,
+       coalesce(TRY_CAST(json_extract_string(body, '$.rain."1h"') AS DOUBLE),
+                TRY_CAST(json_extract_string(body, '$.rain."3h"') AS DOUBLE) / 3, 0.0) AS precipitation_mm,
+       TRY_CAST(json_extract_string(body, '$.wind.speed') AS DOUBLE) AS wind_speed_ms,
+       TRY_CAST(json_extract_string(body, '$.wind.deg') AS DOUBLE) AS wind_direction_deg,
+       TRY_CAST(json_extract_string(body, '$.main.humidity') AS DOUBLE) AS humidity_pct,
+       TRY_CAST(json_extract_string(body, '$.main.pressure') AS DOUBLE) AS pressure_hpa,
+       TRY_CAST(json_extract_string(body, '$.clouds.all') AS DOUBLE) AS cloud_cover_pct
+FROM o
+"""
+
+BASELINE_PREDICTIONS_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (object_key) object_key, location_id, ingested_at, body FROM payload_archive
+  WHERE source = 'hourly_forecast' AND json_valid(body)
+  ORDER BY object_key, ingested_at DESC),
+e AS (SELECT *, unnest(range(CAST(least(coalesce(json_array_length(body, '$.hourly.time'), 0), 6) AS BIGINT))) AS pos FROM o)
+SELECT ingested_at AS created_at,
+       TRY_CAST(json_extract_string(body, '$.hourly.time[' || pos || ']') AS TIMESTAMPTZ) AS valid_time,
+       location_id, CAST(pos + 1 AS INTEGER) AS horizon_hours,
+       TRY_CAST(json_extract_string(body, '$.hourly.temperature_2m[' || pos || ']') AS DOUBLE) AS temperature_c,
+       TRY_CAST(json_extract_string(body, '$.hourly.precipitation[' || pos || ']') AS DOUBLE) AS precipitation_mm,
+       TRY_CAST(json_extract_string(body, '$.hourly.windspeed_10m[' || pos || ']') AS DOUBLE) AS wind_speed_ms,
+       'baseline_v0' AS model_version
+FROM e
+"""
