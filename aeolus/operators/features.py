@@ -165,3 +165,29 @@ SELECT time, location_id,
 FROM s WINDOW w3 AS (PARTITION BY location_id ORDER BY time ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
               w12 AS (PARTITION BY location_id ORDER BY time ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
 """
+
+FEATURE_ROWS_SQL = """
+WITH s AS (SELECT DISTINCT time, location_id, temperature_c, precipitation_mm, wind_speed_ms, humidity_pct, pressure_hpa
+           FROM observations WHERE source = 'hourly_feed'),
+f AS (
+  SELECT time, location_id,
+         lag(temperature_c, 1) OVER w AS temperature_c_lag_1, lag(temperature_c, 4) OVER w AS temperature_c_lag_4,
+         avg(temperature_c) OVER w3 AS temperature_c_roll_3, avg(temperature_c) OVER w12 AS temperature_c_roll_12,
+         temperature_c - lag(temperature_c, 1) OVER w AS temperature_c_diff_1,
+         lag(precipitation_mm, 1) OVER w AS precipitation_mm_lag_1,
+         avg(precipitation_mm) OVER w3 AS precipitation_mm_roll_3, avg(precipitation_mm) OVER w12 AS precipitation_mm_roll_12,
+         lag(wind_speed_ms, 1) OVER w AS wind_speed_ms_lag_1,
+         avg(wind_speed_ms) OVER w3 AS wind_speed_ms_roll_3, avg(wind_speed_ms) OVER w12 AS wind_speed_ms_roll_12,
+         wind_speed_ms - lag(wind_speed_ms, 1) OVER w AS wind_speed_ms_diff_1,
+         humidity_pct, pressure_hpa,
+         count(*) OVER (PARTITION BY location_id) AS n,
+         row_number() OVER (PARTITION BY location_id ORDER BY time DESC) AS newest
+  FROM s
+  WINDOW w AS (PARTITION BY location_id ORDER BY time),
+         w3 AS (PARTITION BY location_id ORDER BY time ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+         w12 AS (PARTITION BY location_id ORDER BY time ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT time, location_id, temperature_c_lag_1, temperature_c_lag_4, temperature_c_roll_3, temperature_c_roll_12,
+       temperature_c_diff_1, precipitation_mm_lag_1, precipitation_mm_roll_3, precipitation_mm_roll_12,
+       wind_speed_ms_lag_1, wind_speed_ms_roll_3, wind_speed_ms_roll_12, wind_speed_ms_diff_1, humidity_pct, pressure_hpa
+FROM f WHERE n >= 2 AND newest = 1
+"""

@@ -162,3 +162,36 @@ SELECT location_id, cell_latitude, CASE WHEN lon >= 360 THEN lon - 360 ELSE lon
                  AND g.longitude = CASE WHEN lon >= 360 THEN lon - 360 ELSE lon END) AS has_data
 FROM c
 """
+
+GRID_FORECASTS_SQL = """
+WITH c AS (
+  SELECT location_id, floor(latitude / 0.25 + 0.5) * 0.25 AS lat,
+         floor((((longitude % 360) + 360) % 360) / 0.25 + 0.5) * 0.25 AS lon0
+  FROM locations),
+cells AS (SELECT location_id, lat, CASE WHEN lon0 >= 360 THEN lon0 - 360 ELSE lon0 END AS lon FROM c),
+wide AS (
+  SELECT run_time, horizon_hours, latitude, longitude,
+         arg_min_null(value, layer) FILTER (WHERE field = 't2m') AS t2m,
+         arg_min_null(value, layer) FILTER (WHERE field = 'r2') AS r2,
+         arg_min_null(value, layer) FILTER (WHERE field = 'sp') AS sp,
+         arg_min_null(value, layer) FILTER (WHERE field = 'tp') AS tp,
+         arg_min_null(value, layer) FILTER (WHERE field = 'tcc') AS tcc,
+         arg_min_null(value, layer) FILTER (WHERE field = 'u10') AS u10,
+         arg_min_null(value, layer) FILTER (WHERE field = 'v10') AS v10
+  FROM grid_values WHERE field IN ('t2m', 'r2', 'sp', 'tp', 'tcc', 'u10', 'v10')
+  GROUP BY run_time, horizon_hours, latitude, longitude),
+j AS (
+  SELECT w.*, cells.location_id,
+         CASE WHEN isnan(u10) THEN NULL ELSE u10 END AS u, CASE WHEN isnan(v10) THEN NULL ELSE v10 END AS v
+  FROM wide w JOIN cells ON w.latitude = cells.lat AND w.longitude = cells.lon)
+SELECT run_time, run_time + horizon_hours * INTERVAL 1 HOUR AS valid_time, location_id, 'gmx' AS model,
+       horizon_hours,
+       CASE WHEN isnan(t2m) THEN NULL ELSE t2m - 273.15 END AS temperature_c,
+       CASE WHEN isnan(tp) THEN NULL ELSE tp END AS precipitation_mm,
+       sqrt(u * u + v * v) AS wind_speed_ms,
+       CASE WHEN u = 0 AND v = 0 THEN NULL ELSE ((270 - degrees(atan2(v, u))) % 360 + 360) % 360 END AS wind_direction_deg,
+       CASE WHEN isnan(r2) THEN NULL ELSE r2 END AS humidity_pct,
+       CASE WHEN isnan(sp) THEN NULL ELSE sp / 100 END AS pressure_hpa,
+       CASE WHEN isnan(tcc) THEN NULL ELSE tcc END AS cloud_cover_pct
+FROM j
+"""

@@ -250,3 +250,85 @@ SELECT ingested_at AS created_at,
        'baseline_v0' AS model_version
 FROM e
 """
+
+POINT_MODEL_FORECASTS_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (object_key) object_key, source, location_id, ingested_at, body FROM payload_archive
+  WHERE source NOT IN ('hourly_feed', 'hourly_forecast', 'hourly_archive', 'current_feed') AND json_valid(body)
+  ORDER BY object_key, ingested_at DESC),
+e AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM o),
+r AS (
+  SELECT object_key, ingested_at AS fetched_at,
+         TRY_CAST(json_extract_string(body, '$.hourly.time[0]') AS TIMESTAMPTZ) AS run_time,
+         TRY_CAST(json_extract_string(body, '$.hourly.time[' || pos || ']') AS TIMESTAMPTZ) AS valid_time,
+         location_id,
+         CASE source WHEN 'pm-aix-025' THEN 'aix' WHEN 'pm-rgn-seamless' THEN 'rgn' ELSE source END AS model, pos,
+         TRY_CAST(json_extract_string(body, '$.hourly.temperature_2m[' || pos || ']') AS DOUBLE) AS temperature_c,
+         TRY_CAST(json_extract_string(body, '$.hourly.precipitation[' || pos || ']') AS DOUBLE) AS precipitation_mm,
+         TRY_CAST(json_extract_string(body, '$.hourly.windspeed_10m[' || pos || ']') AS DOUBLE) AS wind_speed_ms,
+         TRY_CAST(json_extract_string(body, '$.hourly.winddirection_10m[' || pos || ']') AS DOUBLE) AS wind_direction_deg,
+         TRY_CAST(json_extract_string(body, '$.hourly.relative_humidity_2m[' || pos || ']') AS DOUBLE) AS humidity_pct,
+         TRY_CAST(json_extract_string(body, '$.hourly.surface_pressure[' || pos || ']') AS DOUBLE) AS pressure_hpa,
+         TRY_CAST(json_extract_string(body, '$.hourly.cloud_cover[' || pos || ']') AS DOUBLE) AS cloud_cover_pct
+  FROM e)
+SELECT object_key, fetched_at, run_time, valid_time, location_id, model,
+       CAST(round_even((epoch(valid_time) - epoch(run_time)) / 3600, 0) AS INTEGER) AS horizon_hours,
+       temperature_c, precipitation_mm, wind_speed_ms, wind_direction_deg, humidity_pct, pressure_hpa, cloud_cover_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY object_key, valid_time ORDER BY pos DESC) AS rn
+      FROM r WHERE valid_time IS NOT NULL)
+WHERE rn = 1
+"""
+
+_MEASURE_LIST = "temperature_c, precipitation_mm, wind_speed_ms, wind_direction_deg, humidity_pct, pressure_hpa, cloud_cover_pct"
+_MEASURE_ORDER = ", ".join(f"{m} DESC NULLS LAST" for m in _MEASURE_LIST.split(", "))
+
+UPSERT_OBSERVATIONS_SQL = """
+WITH h AS (""" + HOURLY_OBSERVATIONS_SQL + """),
+w AS (
+  SELECT time, location_id, source, """ + _MEASURE_LIST + """, 0 AS w0, CAST(NULL AS TIMESTAMPTZ) AS w1,
+         CAST(NULL AS VARCHAR) AS w2, CAST(NULL AS INTEGER) AS w3 FROM observations
+  UNION ALL
+  SELECT time, location_id, source, """ + _MEASURE_LIST + """, 1, ingested_at, object_key, pos FROM h WHERE time IS NOT NULL)
+SELECT time, location_id, source, """ + _MEASURE_LIST + """
+FROM (SELECT *, row_number() OVER (PARTITION BY time, location_id, source
+                                   ORDER BY w0 DESC, w1 DESC, w2 DESC, w3 DESC, """ + _MEASURE_ORDER + """) AS rn FROM w)
+WHERE rn = 1
+"""
+
+REBUILD_OBSERVATIONS_SQL = """
+WITH h AS (""" + HOURLY_OBSERVATIONS_SQL + """),
+c AS (
+  SELECT DISTINCT ON (object_key) object_key, location_id, ingested_at, body FROM payload_archive
+  WHERE source = 'current_feed' AND json_valid(body) ORDER BY object_key, ingested_at DESC),
+cur AS (
+  SELECT to_timestamp(TRY_CAST(json_extract_string(body, '$.dt') AS BIGINT)) AS time, location_id, 'current_feed' AS source,
+         TRY_CAST(json_extract_string(body, '$.main.temp') AS DOUBLE) AS temperature_c,
+         coalesce(TRY_CAST(json_extract_string(body, '$.rain."1h"') AS DOUBLE),
+                  TRY_CAST(json_extract_string(body, '$.rain."3h"') AS DOUBLE) / 3, 0.0) AS precipitation_mm,
+         TRY_CAST(json_extract_string(body, '$.wind.speed') AS DOUBLE) AS wind_speed_ms,
+         TRY_CAST(json_extract_string(body, '$.wind.deg') AS DOUBLE) AS wind_direction_deg,
+         TRY_CAST(json_extract_string(body, '$.main.humidity') AS DOUBLE) AS humidity_pct,
+         TRY_CAST(json_extract_string(body, '$.main.pressure') AS DOUBLE) AS pressure_hpa,
+         TRY_CAST(json_extract_string(body, '$.clouds.all') AS DOUBLE) AS cloud_cover_pct,
+         ingested_at, object_key, 0 AS pos
+  FROM c),
+w AS (
+  SELECT time, location_id, source, """ + _MEASURE_LIST + """, ingested_at, object_key, pos FROM h WHERE time IS NOT NULL
+  UNION ALL
+  SELECT time, location_id, source, """ + _MEASURE_LIST + """, ingested_at, object_key, pos FROM cur WHERE time IS NOT NULL)
+SELECT time, location_id, source, """ + _MEASURE_LIST + """
+FROM (SELECT *, row_number() OVER (PARTITION BY time, location_id, source
+                                   ORDER BY ingested_at DESC, object_key DESC, pos DESC, """ + _MEASURE_ORDER + """) AS rn
+      FROM w)
+WHERE rn = 1
+"""
+
+APPEND_PREDICTIONS_SQL = """
+WITH b AS (""" + BASELINE_PREDICTIONS_SQL + """),
+k AS (SELECT created_at, location_id, horizon_hours, model_version, count(*) AS n FROM b GROUP BY ALL)
+SELECT b.created_at, b.location_id, b.horizon_hours, b.model_version, b.valid_time,
+       CASE WHEN k.n > 1 OR EXISTS (SELECT 1 FROM predictions p WHERE p.created_at = b.created_at
+              AND p.location_id = b.location_id AND p.horizon_hours = b.horizon_hours
+              AND p.model_version = b.model_version) THEN 'conflict' ELSE 'appended' END AS status
+FROM b JOIN k USING (created_at, location_id, horizon_hours, model_version)
+"""
