@@ -197,11 +197,12 @@ def point_model_forecasts(
     return last.select("object_key", "fetched_at", "run_time", "valid_time", "location_id", "model", "horizon_hours", *MEASURES)
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
-HOURLY_OBSERVATIONS_SQL = """
+def _hourly_rows_sql(source_filter: str) -> str:
+    """Hourly payload elements of the objects selected by ``source_filter``."""
+    return """
 WITH o AS (
   SELECT DISTINCT ON (object_key) object_key, location_id, ingested_at, body FROM payload_archive
-  WHERE source IN ('hourly_feed', 'hourly_archive') AND json_valid(body)
+  WHERE """ + source_filter + """ AND json_valid(body)
   ORDER BY object_key, ingested_at DESC),
 e AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM o)
 SELECT object_key, CAST(pos AS INTEGER) AS pos, ingested_at,
@@ -217,6 +218,10 @@ SELECT object_key, CAST(pos AS INTEGER) AS pos, ingested_at,
 FROM e
 """
 
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+HOURLY_OBSERVATIONS_SQL = _hourly_rows_sql("source IN ('hourly_feed', 'hourly_archive')")
+
 CURRENT_OBSERVATIONS_SQL = """
 WITH o AS (
   SELECT DISTINCT ON (object_key) object_key, location_id, body FROM payload_archive
@@ -295,11 +300,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY time, location_id, source
 WHERE rn = 1
 """
 
-REBUILD_OBSERVATIONS_SQL = """
-WITH h AS (""" + HOURLY_OBSERVATIONS_SQL + """),
+def _merged_observations_sql(hourly_filter: str, current_filter: str, existing: str) -> str:
+    """Observations after merging the selected payloads in write order into
+    ``existing`` rows (a SELECT of observation columns, or an empty one)."""
+    return """
+WITH h AS (""" + _hourly_rows_sql(hourly_filter) + """),
 c AS (
   SELECT DISTINCT ON (object_key) object_key, location_id, ingested_at, body FROM payload_archive
-  WHERE source = 'current_feed' AND json_valid(body) ORDER BY object_key, ingested_at DESC),
+  WHERE """ + current_filter + """ AND json_valid(body) ORDER BY object_key, ingested_at DESC),
 cur AS (
   SELECT to_timestamp(TRY_CAST(json_extract_string(body, '$.dt') AS BIGINT)) AS time, location_id, 'current_feed' AS source,
          TRY_CAST(json_extract_string(body, '$.main.temp') AS DOUBLE) AS temperature_c,
@@ -313,16 +321,36 @@ cur AS (
          ingested_at, object_key, 0 AS pos
   FROM c),
 w AS (
-  SELECT time, location_id, source, """ + _MEASURE_LIST + """, ingested_at, object_key, pos FROM h WHERE time IS NOT NULL
+  SELECT time, location_id, source, """ + _MEASURE_LIST + """, 0 AS w0, CAST(NULL AS TIMESTAMPTZ) AS ingested_at,
+         CAST(NULL AS VARCHAR) AS object_key, CAST(NULL AS INTEGER) AS pos FROM (""" + existing + """) x
   UNION ALL
-  SELECT time, location_id, source, """ + _MEASURE_LIST + """, ingested_at, object_key, pos FROM cur WHERE time IS NOT NULL)
+  SELECT time, location_id, source, """ + _MEASURE_LIST + """, 1, ingested_at, object_key, pos FROM h WHERE time IS NOT NULL
+  UNION ALL
+  SELECT time, location_id, source, """ + _MEASURE_LIST + """, 1, ingested_at, object_key, pos FROM cur WHERE time IS NOT NULL)
 SELECT time, location_id, source, """ + _MEASURE_LIST + """
 FROM (SELECT *, row_number() OVER (PARTITION BY time, location_id, source
-                                   ORDER BY ingested_at DESC, object_key DESC, pos DESC, """ + _MEASURE_ORDER + """) AS rn
+                                   ORDER BY w0 DESC, ingested_at DESC, object_key DESC, pos DESC, """ + _MEASURE_ORDER + """) AS rn
       FROM w)
 WHERE rn = 1
 """
 
+
+_NO_ROWS = "SELECT * FROM observations WHERE false"
+_CYCLE = "ingested_at > TIMESTAMPTZ '2025-03-22 18:00:00+00' AND ingested_at <= TIMESTAMPTZ '2025-03-23 00:00:00+00'"
+
+REBUILD_OBSERVATIONS_SQL = _merged_observations_sql(
+    "source IN ('hourly_feed', 'hourly_archive')", "source = 'current_feed'", _NO_ROWS
+)
+
+INGEST_CYCLE_SQL = _merged_observations_sql(
+    "source = 'hourly_feed' AND " + _CYCLE, "source = 'current_feed' AND " + _CYCLE,
+    "SELECT time, location_id, source, " + _MEASURE_LIST + " FROM observations",
+)
+
+BACKFILL_OBSERVATIONS_SQL = _merged_observations_sql(
+    "source = 'hourly_archive'", "false", "SELECT time, location_id, source, " + _MEASURE_LIST + " FROM observations"
+)
+
 APPEND_PREDICTIONS_SQL = """
 WITH b AS (""" + BASELINE_PREDICTIONS_SQL + """),
 k AS (SELECT created_at, location_id, horizon_hours, model_version, count(*) AS n FROM b GROUP BY ALL)
@@ -332,3 +360,17 @@ SELECT b.created_at, b.location_id, b.horizon_hours, b.model_version, b.valid_ti
               AND p.model_version = b.model_version) THEN 'conflict' ELSE 'appended' END AS status
 FROM b JOIN k USING (created_at, location_id, horizon_hours, model_version)
 """
+
+POINT_MODEL_CYCLE_SQL = """
+SELECT fetched_at AS created_at, valid_time, location_id, horizon_hours, temperature_c, precipitation_mm, wind_speed_ms,
+       model || '_raw' AS model_version
+FROM (""" + POINT_MODEL_FORECASTS_SQL + """)
+"""
+
+UNION_PREDICTIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT created_at, valid_time, location_id, horizon_hours, temperature_c, precipitation_mm, wind_speed_ms, model_version
+  FROM predictions
+  UNION ALL SELECT * FROM (""" + BASELINE_PREDICTIONS_SQL + """)
+  UNION ALL SELECT * FROM (""" + POINT_MODEL_CYCLE_SQL + """))
+"""
