@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeolus.constants import MEASURES, TRUTH_SOURCE
+from aeolus.constants import MEASURES, TARGETS, TRUTH_SOURCE
 from aeolus.operators.latest import latest_by
 
 LAG_COLUMNS = (
@@ -57,13 +57,19 @@ FEATURE_COLUMNS = (
 LOOKBACK_ROWS = 12
 
 
-def observed_series(observations: DataFrame, source: str = TRUTH_SOURCE, until: datetime | None = None) -> DataFrame:
-    """One source's rows, one per (location, time), partitioned by location."""
+def observed_series(
+    observations: DataFrame,
+    source: str = TRUTH_SOURCE,
+    until: datetime | None = None,
+    measures: tuple[str, ...] = MEASURES,
+) -> DataFrame:
+    """One source's rows, one per (location, time), partitioned by location,
+    with only ``measures`` read."""
     obs = observations.where(F.col("source") == F.lit(source))
     if until is not None:
         obs = obs.where(F.col("time") <= F.lit(until))
-    obs = obs.select("time", "location_id", *MEASURES).repartition("location_id")
-    same_key = Window.partitionBy("location_id", "time").orderBy(*[F.col(m).desc_nulls_last() for m in MEASURES])
+    obs = obs.select("time", "location_id", *measures).repartition("location_id")
+    same_key = Window.partitionBy("location_id", "time").orderBy(*[F.col(m).desc_nulls_last() for m in measures])
     return obs.withColumn("_copy", F.row_number().over(same_key)).where(F.col("_copy") == 1).drop("_copy")
 
 
@@ -95,14 +101,14 @@ def _roll_exprs():
 
 def lag_features(observations: DataFrame, source: str = TRUTH_SOURCE) -> DataFrame:
     """Row lags 1 and 4 and first differences of the targets, per observation."""
-    s = observed_series(observations, source)
+    s = observed_series(observations, source, measures=TARGETS)
     exprs = _lag_exprs()
     return s.select("time", "location_id", *[exprs[c].alias(c) for c in LAG_COLUMNS])
 
 
 def rolling_features(observations: DataFrame, source: str = TRUTH_SOURCE) -> DataFrame:
     """Trailing 3- and 12-row means of the targets (NULLs skipped)."""
-    s = observed_series(observations, source)
+    s = observed_series(observations, source, measures=TARGETS)
     exprs = _roll_exprs()
     return s.select("time", "location_id", *[exprs[c].alias(c) for c in ROLL_COLUMNS])
 
@@ -120,7 +126,7 @@ def feature_rows(
     to those first (a per-task group limit before the shuffle).  Locations
     with fewer than two observations give no rows.
     """
-    s = observed_series(observations, source, until)
+    s = observed_series(observations, source, until, measures=(*TARGETS, "humidity_pct", "pressure_hpa"))
     if latest_only:
         newest = Window.partitionBy("location_id").orderBy(F.col("time").desc())
         s = s.withColumn("_newest", F.row_number().over(newest)).where(F.col("_newest") <= LOOKBACK_ROWS)

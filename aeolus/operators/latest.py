@@ -45,9 +45,10 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_by(df, keys, [])
 
 
-def truth_observations(observations: DataFrame, source: str = TRUTH_SOURCE) -> DataFrame:
-    """Ground-truth rows of one source, one per (location_id, time)."""
-    obs = observations.where(F.col("source") == F.lit(source)).select("location_id", "time", *MEASURES)
+def truth_observations(observations: DataFrame, source: str = TRUTH_SOURCE, measures: Sequence[str] = TARGETS) -> DataFrame:
+    """Ground-truth rows of one source, one per (location_id, time), with only
+    the measures asked for (so the scan reads only those columns)."""
+    obs = observations.where(F.col("source") == F.lit(source)).select("location_id", "time", *measures)
     return distinct_by_key(obs, ["location_id", "time"])
 
 
