@@ -196,19 +196,32 @@ def observed_locations(observations: DataFrame) -> DataFrame:
     return observations.select("location_id").distinct().orderBy("location_id")
 
 
-def row_counts(observations: DataFrame, nwp_forecasts: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Rows per location and table, split by source, model or version."""
+def row_counts(
+    observations: DataFrame | None = None,
+    nwp_forecasts: DataFrame | None = None,
+    predictions: DataFrame | None = None,
+) -> DataFrame:
+    """Rows per location and table, split by source, model or version; tables
+    not given are left out."""
 
     def counts(df: DataFrame, table: str, detail: str) -> DataFrame:
         return df.groupBy("location_id", F.col(detail).alias("detail")).agg(F.count(F.lit(1)).alias("n_rows")).select(
             "location_id", F.lit(table).alias("table_name"), "detail", "n_rows"
         )
 
-    return (
-        counts(observations, "observations", "source")
-        .unionByName(counts(nwp_forecasts, "nwp_forecasts", "model"))
-        .unionByName(counts(predictions, "predictions", "model_version"))
-    )
+    parts = [
+        counts(df, table, detail)
+        for df, table, detail in (
+            (observations, "observations", "source"),
+            (nwp_forecasts, "nwp_forecasts", "model"),
+            (predictions, "predictions", "model_version"),
+        )
+        if df is not None
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 PREDICTION_COLUMNS = ("created_at", "valid_time", "location_id", "horizon_hours", *TARGETS, "model_version")

@@ -16,7 +16,7 @@ from aeolus.constants import ARCHIVE_SOURCE, CURRENT_SOURCE, FORECAST_SOURCE, TR
 from aeolus.functions.times import ts
 from aeolus.operators import features, ingest, serving
 from aeolus.operators.predictions import PREDICTION_COLUMNS, point_model_predictions
-from aeolus.session import new_workspace
+from aeolus.session import cut_lineage, new_workspace
 from aeolus.sources import payloads
 from aeolus.tables import Tables
 
@@ -95,7 +95,7 @@ def ingest_cycle(
 
     hourly = payloads.hourly_observations(in_cycle, [TRUTH_SOURCE])
     current = payloads.current_observations(in_cycle, with_ingest=True)
-    batch = ingest.payload_rows(hourly, current)
+    batch = cut_lineage(ingest.payload_rows(hourly, current))
     quarantined = payloads.quarantine(payloads.parse_hourly(payloads.distinct_objects(in_cycle, [TRUTH_SOURCE, CURRENT_SOURCE])))
     quarantined.write.mode("append").parquet(f"{ws}/quarantine")
 
@@ -104,13 +104,15 @@ def ingest_cycle(
         ingest.PAYLOAD_WRITE_ORDER, f"{ws}/staging", OBS_SORT,
     )
 
-    newest = features.feature_rows(stored, TRUTH_SOURCE, latest_only=True)
+    # Only locations with new rows can have a new newest feature row.
+    touched = batch.select("location_id").distinct()
+    newest = features.feature_rows(stored.join(touched, "location_id", "left_semi"), TRUTH_SOURCE, latest_only=True)
     storage.upsert_table(spark, f"{ws}/features", newest, ["time", "location_id"], ["time", "location_id", *features.FEATURE_COLUMNS], "time", staging_root=f"{ws}/staging")
 
     baseline = payloads.baseline_predictions(in_cycle.where(F.col("source") == FORECAST_SOURCE))
     storage.append_table(baseline.select(*PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")
 
-    counts = serving.row_counts(stored, t.nwp_forecasts.limit(0), baseline)
+    counts = serving.row_counts(observations=batch, predictions=baseline)
     counts.write.mode("overwrite").parquet(f"{ws}/row_counts")
     return stored
 

@@ -48,7 +48,10 @@ class AlertPaths:
 def _cooldown(cooldown_us: int, horizon_us: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         fired = [int(v) for v in state.get[0].split(",") if v] if state.exists else []
-        pdf = pd.concat(list(batches), ignore_index=True)
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
         pdf = pdf.sort_values(["triggered_at", "partition", "offset"], kind="mergesort")
         t_us = (pdf["triggered_at"].astype("int64") // 1000).to_numpy()
         keep = []
