@@ -241,8 +241,13 @@ def best_member_mae(split: DataFrame, members: Sequence[str] = ENSEMBLE_MEMBERS,
         err = F.abs(F.col("features")[j] - F.col("label"))
         aggs += [F.avg(err).alias(f"mae{j}"), F.count(err).alias(f"n{j}")]
     per = hold.groupBy(*FRAME_KEY).agg(F.count(F.lit(1)).alias("n_holdout"), *aggs)
+    # Compared at 10 decimal places so equal error sums accumulated in a
+    # different order still tie (and the earlier member keeps the tie).
     cands = F.array(*[
-        F.when(F.col(f"n{j}") >= min_values, F.struct(F.col(f"mae{j}").alias("mae"), F.lit(j).alias("j"), F.lit(m).alias("member")))
+        F.when(
+            F.col(f"n{j}") >= min_values,
+            F.struct(F.bround(F.col(f"mae{j}"), 10).alias("key"), F.lit(j).alias("j"), F.lit(m).alias("member"), F.col(f"mae{j}").alias("mae")),
+        )
         for j, m in enumerate(members)
     ])
     best = F.array_min(F.array_compact(cands))
@@ -361,3 +366,52 @@ SELECT l.location_id, l.valid_time, l.model_version, l.horizon_hours, l.temperat
        t.wind_speed_ms AS obs_wind_speed_ms
 FROM latest l JOIN truth t ON l.location_id = t.location_id AND l.valid_time = t.time
 """
+
+PIVOT_MEMBERS_SQL = """
+WITH m AS (""" + MEMBER_TRAINING_ROWS_SQL + """)
+SELECT location_id, valid_time,
+       CAST(arg_min(horizon_hours, model_version) FILTER (WHERE horizon_hours IS NOT NULL) AS INTEGER) AS horizon_hours,
+       [max(temperature_c) FILTER (WHERE model_version = 'gmx_corrected'), max(temperature_c) FILTER (WHERE model_version = 'gmx_raw'),
+        max(temperature_c) FILTER (WHERE model_version = 'aix_raw'), max(temperature_c) FILTER (WHERE model_version = 'rgn_raw'),
+        max(temperature_c) FILTER (WHERE model_version = 'baseline_v0')] AS temperature_c,
+       [max(precipitation_mm) FILTER (WHERE model_version = 'gmx_corrected'), max(precipitation_mm) FILTER (WHERE model_version = 'gmx_raw'),
+        max(precipitation_mm) FILTER (WHERE model_version = 'aix_raw'), max(precipitation_mm) FILTER (WHERE model_version = 'rgn_raw'),
+        max(precipitation_mm) FILTER (WHERE model_version = 'baseline_v0')] AS precipitation_mm,
+       [max(wind_speed_ms) FILTER (WHERE model_version = 'gmx_corrected'), max(wind_speed_ms) FILTER (WHERE model_version = 'gmx_raw'),
+        max(wind_speed_ms) FILTER (WHERE model_version = 'aix_raw'), max(wind_speed_ms) FILTER (WHERE model_version = 'rgn_raw'),
+        max(wind_speed_ms) FILTER (WHERE model_version = 'baseline_v0')] AS wind_speed_ms,
+       max(obs_temperature_c) AS obs_temperature_c, max(obs_precipitation_mm) AS obs_precipitation_mm,
+       max(obs_wind_speed_ms) AS obs_wind_speed_ms
+FROM m GROUP BY location_id, valid_time
+"""
+
+ENSEMBLE_FRAME_SQL = """
+WITH p AS (""" + PIVOT_MEMBERS_SQL + """),
+t AS (
+  SELECT location_id, 'temperature_c' AS target, valid_time, horizon_hours, temperature_c AS members, obs_temperature_c AS label FROM p
+  UNION ALL
+  SELECT location_id, 'precipitation_mm', valid_time, horizon_hours, precipitation_mm, obs_precipitation_mm FROM p
+  UNION ALL
+  SELECT location_id, 'wind_speed_ms', valid_time, horizon_hours, wind_speed_ms, obs_wind_speed_ms FROM p)
+SELECT location_id, target, valid_time,
+       list_concat(members, [CAST(horizon_hours AS DOUBLE), sin(2 * pi() * hour(valid_time) / 24),
+                             cos(2 * pi() * hour(valid_time) / 24)]) AS features,
+       label
+FROM t WHERE label IS NOT NULL AND len(list_filter(members, lambda x: x IS NOT NULL)) > 0
+"""
+
+BEST_MEMBER_MAE_SQL = """
+WITH f AS (""" + ENSEMBLE_FRAME_SQL + """),
+s AS (SELECT *, row_number() OVER (PARTITION BY location_id, target ORDER BY valid_time) AS rn,
+             count(*) OVER (PARTITION BY location_id, target) AS n FROM f),
+h AS (SELECT * FROM s WHERE rn > floor(n * CAST(0.8 AS DOUBLE))),
+per AS (SELECT location_id, target, j, avg(abs(features[j] - label)) AS mae, count(features[j] - label) AS cnt
+        FROM h, range(1, 6) r(j) GROUP BY ALL),
+nh AS (SELECT location_id, target, count(*) AS n_holdout FROM h GROUP BY ALL),
+best AS (SELECT location_id, target, arg_min(j, (round_even(mae, 10), j)) AS j FROM per WHERE cnt >= 20 GROUP BY ALL)
+SELECT nh.location_id, nh.target,
+       coalesce(['gmx_corrected', 'gmx_raw', 'aix_raw', 'rgn_raw', 'baseline_v0'][best.j], 'none') AS best_member,
+       coalesce(p.mae, CAST('Infinity' AS DOUBLE)) AS best_member_mae, CAST(nh.n_holdout AS INTEGER) AS n_holdout
+FROM nh LEFT JOIN best USING (location_id, target)
+LEFT JOIN per p ON p.location_id = nh.location_id AND p.target = nh.target AND p.j = best.j
+"""

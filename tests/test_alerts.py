@@ -2,6 +2,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 from aeolus.operators import alerts
+from aeolus.plans import alerting
 
 RULES = "rule_id string, metric string, operator string, threshold double, severity string, message string"
 DEFAULT_RULES = [
@@ -68,3 +69,15 @@ def test_recent_alert_suppression_has_no_upper_bound(spark):
     hist = spark.createDataFrame([("L", "r", T0 + timedelta(hours=1))], "location_id string, rule_id string, triggered_at timestamp")
     kept = alerts.suppress_recent_alerts(cand, hist).collect()
     assert [r.time.hour for r in kept] == [2]
+
+
+def test_cooldown_jobs_match_sequential_scan_on_stored_topic(spark, sf001):
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("locations", "alert_rules", "alert_history", "observation_stream")}
+    m = alerting.envelope_matches(t["observation_stream"], t["locations"], t["alert_rules"])
+    matches = [(r.location_id, r.rule_id, r.triggered_at, r.partition, r.offset) for r in m.collect()]
+    fired = {(r.location_id, r.rule_id, r.partition, r.offset) for r in alerting.alert_cooldown(spark, sf001).where("fired").collect()}
+    assert fired == brute_force(matches, [])
+    history = [(r.location_id, r.rule_id, r.triggered_at, r.id) for r in t["alert_history"].collect()]
+    expected = {(x[0], x[1], x[2]) for x in matches if (x[0], x[1], x[3], x[4]) in brute_force(matches, history)}
+    got = {(r.location_id, r.rule_id, r.triggered_at) for r in alerting.stream_alerts(spark, sf001).collect()}
+    assert got == expected
