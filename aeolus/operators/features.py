@@ -172,9 +172,12 @@ FROM s WINDOW w3 AS (PARTITION BY location_id ORDER BY time ROWS BETWEEN 2 PRECE
               w12 AS (PARTITION BY location_id ORDER BY time ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
 """
 
-FEATURE_ROWS_SQL = """
+
+def _feature_rows_sql(time_filter: str, newest_only: bool) -> str:
+    """Feature rows of the hourly series restricted by ``time_filter``."""
+    return """
 WITH s AS (SELECT DISTINCT time, location_id, temperature_c, precipitation_mm, wind_speed_ms, humidity_pct, pressure_hpa
-           FROM observations WHERE source = 'hourly_feed'),
+           FROM observations WHERE source = 'hourly_feed' AND """ + time_filter + """),
 f AS (
   SELECT time, location_id,
          lag(temperature_c, 1) OVER w AS temperature_c_lag_1, lag(temperature_c, 4) OVER w AS temperature_c_lag_4,
@@ -195,5 +198,24 @@ f AS (
 SELECT time, location_id, temperature_c_lag_1, temperature_c_lag_4, temperature_c_roll_3, temperature_c_roll_12,
        temperature_c_diff_1, precipitation_mm_lag_1, precipitation_mm_roll_3, precipitation_mm_roll_12,
        wind_speed_ms_lag_1, wind_speed_ms_roll_3, wind_speed_ms_roll_12, wind_speed_ms_diff_1, humidity_pct, pressure_hpa
-FROM f WHERE n >= 2 AND newest = 1
+FROM f WHERE n >= 2 AND """ + ("newest = 1" if newest_only else "true") + """
+"""
+
+
+FEATURE_ROWS_SQL = _feature_rows_sql("true", True)
+
+UPSERT_FEATURES_SQL = """
+WITH e AS (""" + _feature_rows_sql("time <= TIMESTAMPTZ '2025-03-22 00:00:00+00'", False) + """),
+b AS (""" + FEATURE_ROWS_SQL + """)
+SELECT * FROM b
+UNION ALL
+SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.time = e.time AND b.location_id = e.location_id)
+"""
+
+LATEST_FEATURES_SQL = """
+SELECT location_id, time, temperature_c_lag_1, temperature_c_lag_4, temperature_c_roll_3, temperature_c_roll_12,
+       temperature_c_diff_1, precipitation_mm_lag_1, precipitation_mm_roll_3, precipitation_mm_roll_12,
+       wind_speed_ms_lag_1, wind_speed_ms_roll_3, wind_speed_ms_roll_12, wind_speed_ms_diff_1, humidity_pct, pressure_hpa
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY time DESC) AS k FROM (""" + UPSERT_FEATURES_SQL + """))
+WHERE k = 1
 """
