@@ -304,6 +304,8 @@ def ensemble_gate(
         F.coalesce(promoted, F.lit(False)).alias("promoted"),
         reason.alias("reason"),
     )
+    # Decisions feed both the decision table and the promoted models.
+    decisions = cut_lineage(decisions)
     winners = decisions.where("promoted").select(*FRAME_KEY, F.col("ensemble_mae").alias("holdout_mae"), "best_member", "best_member_mae")
     refit = fits.where(F.col("variant") == "all").drop("variant")
     models = refit.join(winners, list(FRAME_KEY)).select(
