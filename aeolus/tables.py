@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeolus.session import configure
+
 TABLES = (
     "locations",
     "alert_rules",
@@ -25,9 +27,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the tables below one folder."""
+    """Lazy accessors for the tables below one folder.
+
+    Opening a folder also applies the session settings the jobs rely on (UTC
+    wall clock for zoneless times and hour arithmetic, adaptive execution).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        configure(spark)
         self.spark = spark
         self.root = root
 
