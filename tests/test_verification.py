@@ -1,7 +1,7 @@
 from datetime import datetime, timezone
 
 import pytest
-from conftest import assert_same
+from oracle_check import assert_same
 
 from aeolus.operators import verification
 from aeolus.plans import reports
