@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeolus.constants import MEASURES, TARGETS, TRUTH_SOURCE
@@ -219,3 +219,28 @@ SELECT location_id, time, temperature_c_lag_1, temperature_c_lag_4, temperature_
 FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY time DESC) AS k FROM (""" + UPSERT_FEATURES_SQL + """))
 WHERE k = 1
 """
+
+
+def newest_feature_rows_for(
+    stored: DataFrame,
+    touched: DataFrame,
+    since: Column,
+    source: str = TRUTH_SOURCE,
+) -> DataFrame:
+    """Newest feature row of each touched location, reading mostly recent rows.
+
+    The newest row needs a location's last ``LOOKBACK_ROWS`` rows.  A location
+    with at least that many rows at or after ``since`` has all of them there,
+    so only the recent slice is read for it (a time filter that prunes date
+    partitions); locations with fewer recent rows fall back to their whole
+    series (a location filter that row-group statistics can skip on).  The
+    result equals ``feature_rows`` over the whole table for those locations.
+    """
+    rows = stored.where(F.col("source") == F.lit(source)).join(touched.select("location_id").distinct(), "location_id", "left_semi")
+    recent = rows.where(F.col("time") >= since)
+    dense = recent.groupBy("location_id").agg(F.count_distinct("time").alias("_n")).where(F.col("_n") >= LOOKBACK_ROWS)
+    sparse = touched.select("location_id").distinct().join(dense, "location_id", "left_anti")
+    series = recent.join(dense.select("location_id"), "location_id", "left_semi").unionByName(
+        rows.join(sparse, "location_id", "left_semi")
+    )
+    return feature_rows(series, source, latest_only=True)

@@ -104,10 +104,17 @@ def ingest_cycle(
         ingest.PAYLOAD_WRITE_ORDER, f"{ws}/staging", OBS_SORT,
     )
 
-    # Only locations with new rows can have a new newest feature row.
+    # Only locations with new rows can have a new newest feature row, and
+    # their newest rows sit at or after the batch's oldest time.
     touched = batch.select("location_id").distinct()
-    newest = features.feature_rows(stored.join(touched, "location_id", "left_semi"), TRUTH_SOURCE, latest_only=True)
-    storage.upsert_table(spark, f"{ws}/features", newest, ["time", "location_id"], ["time", "location_id", *features.FEATURE_COLUMNS], "time", staging_root=f"{ws}/staging")
+    oldest = batch.agg(F.min(F.unix_seconds("time"))).first()[0]
+    if oldest is not None:
+        since = F.timestamp_seconds(F.lit(oldest - 2 * 86400))
+        newest = features.newest_feature_rows_for(stored, touched, since)
+        storage.upsert_table(
+            spark, f"{ws}/features", newest, ["time", "location_id"], ["time", "location_id", *features.FEATURE_COLUMNS],
+            "time", staging_root=f"{ws}/staging",
+        )
 
     baseline = payloads.baseline_predictions(in_cycle.where(F.col("source") == FORECAST_SOURCE))
     storage.append_table(baseline.select(*PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")

@@ -85,10 +85,14 @@ def process_batch(spark: SparkSession, decoded: DataFrame, batch_id: int, paths:
         )
         rejected.write.mode("overwrite").parquet(f"{paths.dead_letter}/batch_id={batch_id}")
         rows = ordered_rows(decoded)
+        oldest = rows.agg(F.min(F.unix_seconds("time"))).first()[0]
+        if oldest is None:
+            # Nothing accepted in this batch: only the dead letters are written.
+            return
         stored = merge_ordered(spark, paths.observations, rows, f"{paths.staging}/{batch_id}")
         touched = rows.select("location_id").distinct()
-        series = stored.join(touched, "location_id", "left_semi").select(*OBS_COLUMNS)
-        newest = features.feature_rows(series, TRUTH_SOURCE, latest_only=True)
+        since = F.timestamp_seconds(F.lit(oldest - 2 * 86400))
+        newest = features.newest_feature_rows_for(stored.select(*OBS_COLUMNS), touched, since, TRUTH_SOURCE)
         storage.upsert_table(
             spark, paths.features, newest, ["time", "location_id"], ["time", "location_id", *features.FEATURE_COLUMNS], "time",
             staging_root=f"{paths.staging}/features-{batch_id}",

@@ -1,6 +1,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from aeolus.operators import features
 
@@ -41,3 +42,12 @@ def test_latest_only_matches_full_series(spark):
     newest = features.feature_rows(s).collect()[0]
     full = features.feature_rows(s, latest_only=False).orderBy("time").collect()[-1]
     assert newest == full
+
+
+def test_newest_rows_from_recent_slice_equal_full_series(spark, sf001):
+    obs = spark.read.parquet(f"{sf001}/observations.parquet")
+    touched = obs.select("location_id").distinct()
+    full = sorted(map(tuple, features.feature_rows(obs).collect()), key=repr)
+    for since in ("2025-03-22 20:00:00", "2025-03-20 00:00:00", "2025-03-01 00:00:00"):
+        bounded = features.newest_feature_rows_for(obs, touched, F.to_timestamp(F.lit(since)))
+        assert sorted(map(tuple, bounded.collect()), key=repr) == full
