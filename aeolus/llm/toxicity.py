@@ -22,12 +22,17 @@ from pyspark.sql import functions as F
 
 from aeolus.llm.codepoints import slices
 from aeolus.llm.language_id import in_fold
+from aeolus.session import cut_lineage
 
 BUCKETS = 1 << 20
 PREFIX_LENGTHS = (4, 5, 6)
 #: Training draws at most about so many toxic and unlabelled documents.
 TOXIC_ROWS = 4_000
 UNLABELLED_ROWS = 8_000
+#: A bucket can get a weight if so many sampled toxic documents have it, and if a
+#: document that has it is toxic with this estimated probability.
+LEAST_TOXIC = 3
+LEAST_POSTERIOR = 0.5
 REJECT_AT = 0.7
 
 
@@ -93,24 +98,13 @@ def fit_positive_unlabelled(
     steps: int = 300,
     rate: float = 0.1,
     sparsity: float = 1e-4,
-    least_toxic: int = 3,
-    least_posterior: float = 0.5,
 ) -> ToxicityModel:
     """Minimise the non-negative risk over documents given as ``(row, bucket)`` pairs.
 
-    ``toxic`` marks the confirmed rows; all others are unlabelled. A bucket can get a
-    weight if at least ``least_toxic`` toxic documents have it and a document that
-    has it is toxic with an estimated probability of ``least_posterior``, by Bayes'
-    rule from both rates. An L1 penalty (``sparsity``) removes those that do not help.
+    ``toxic`` marks the confirmed rows; all others are unlabelled. An L1 penalty
+    (``sparsity``) removes buckets that do not help.
     """
-    seen = np.bincount(buckets[toxic[rows]], minlength=BUCKETS)
-    everywhere = np.bincount(buckets[~toxic[rows]], minlength=BUCKETS) + 1
-    posterior = prior * (seen / max(toxic.sum(), 1)) / (everywhere / max((~toxic).sum(), 1))
-    kept = np.flatnonzero((seen >= least_toxic) & (posterior >= least_posterior))
-    place = np.full(BUCKETS, -1)
-    place[kept] = np.arange(len(kept))
-    held = place[buckets] >= 0
-    rows, columns = rows[held], place[buckets[held]]
+    kept, columns = np.unique(buckets, return_inverse=True)
     share = np.where(toxic, prior / max(toxic.sum(), 1), 1 / max((~toxic).sum(), 1))
     weight, bias = np.zeros(len(kept)), float(np.log(prior / (1 - prior)))
     slope, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
@@ -160,14 +154,23 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic_rows: int = T
             lists = [buckets[a:b].astype(np.int32) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pd.DataFrame({"toxic": batch["toxic"], "drawn": batch["drawn"], "buckets": pd.Series(lists, index=batch.index, dtype=object)})
 
-    sample = drawn.mapInPandas(features, "toxic boolean, drawn boolean, buckets array<int>").toPandas()
-    # A toxic document that the unlabelled draw also hit stands on both sides.
-    toxic = np.concatenate([np.ones(int(sample["toxic"].sum()), dtype=bool), np.zeros(int(sample["drawn"].sum()), dtype=bool)])
-    lists = [*sample["buckets"][sample["toxic"]], *sample["buckets"][sample["drawn"]]]
-    if not toxic.any():
+    sample = drawn.mapInPandas(features, "toxic boolean, drawn boolean, buckets array<int>").withColumn("row", F.monotonically_increasing_id())
+    sample = cut_lineage(sample)
+    documents = sample.select("row", "toxic", "drawn").toPandas()
+    positives, unlabelled = int(documents["toxic"].sum()), int(documents["drawn"].sum())
+    if not positives:
         return ToxicityModel(-50.0, np.zeros(0, dtype=np.int64), np.zeros(0))
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    return fit_positive_unlabelled(rows, np.concatenate(lists).astype(np.int64), toxic, min(float(prior), 0.99))
+    # By Bayes' rule, how likely a document with this bucket is toxic.
+    pairs = sample.select("row", F.explode("buckets").alias("bucket"), "toxic", "drawn")
+    posterior = prior * (F.count_if("toxic") / positives) / ((F.count_if("drawn") + 1) / max(unlabelled, 1))
+    telling = pairs.groupBy("bucket").agg(F.count_if("toxic").alias("n"), posterior.alias("posterior")).where((F.col("n") >= LEAST_TOXIC) & (F.col("posterior") >= LEAST_POSTERIOR))
+    held = pairs.join(F.broadcast(telling.select("bucket")), "bucket").select("row", "bucket").toPandas()
+    # A toxic document that the unlabelled draw also hit stands on both sides.
+    sides = [documents["row"][documents[side]].reset_index(drop=True) for side in ("toxic", "drawn")]
+    both = [held.merge(side.rename_axis("at").reset_index(), on="row") for side in sides]
+    rows = np.concatenate([both[0]["at"], both[1]["at"] + positives]).astype(np.int64)
+    toxic = np.arange(positives + unlabelled) < positives
+    return fit_positive_unlabelled(rows, np.concatenate([b["bucket"] for b in both]).astype(np.int64), toxic, min(float(prior), 0.99))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
