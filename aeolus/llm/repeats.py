@@ -148,21 +148,22 @@ def with_repeats(
     ranges = anchored_ranges(texts, units, size, gram)
     common = ranges.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     found = cut_lineage(ranges.join(common, "anchor"))
-    place = F.struct("doc", "mark", "start", "count", "lead")
-    kinds = cut_lineage(found.groupBy("anchor", "range").agg(F.count("*").alias("copies"), F.min(place).alias("at")))
+    place = ["anchor", "copies", "start", "count", "lead"]
+    kinds = cut_lineage(found.groupBy("anchor", "range").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "start", "count", "lead")).alias("at")))
     mixed = kinds.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     unsettled = cut_lineage(kinds.join(mixed, "anchor").select("anchor", "copies", "at.*"))
     tasks = unsettled.count() // RANGES_A_TASK + 1
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                values = units(row.text)
-                places = pd.DataFrame(list(row.places))
-                content = [values[s : s + n + size - 1].tobytes() for s, n in zip(places["start"], places["count"], strict=True)]
-                yield places.assign(doc=row.doc, mark=row.mark, content=content)
-
-    wanted = unsettled.groupBy("doc", "mark").agg(F.collect_list(F.struct("anchor", "copies", "start", "count", "lead")).alias("places"))
+            rows = []
+            for doc, mark, places, text in zip(batch["doc"], batch["mark"], batch["places"], batch["text"], strict=True):
+                values = units(text)
+                for p in places:
+                    rows.append((*(p[c] for c in place), doc, mark, values[p["start"] : p["start"] + p["count"] + size - 1].tobytes()))
+            yield pd.DataFrame(rows, columns=[*place, "doc", "mark", "content"])
+
+    wanted = unsettled.groupBy("doc", "mark").agg(F.collect_list(F.struct(*place)).alias("places"))
     content = wanted.join(texts, ["doc", "mark"]).mapInPandas(read, "anchor long, copies long, start int, count int, lead int, doc long, mark int, content binary")
     edges = compare(content.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)).cast("int")))
     copied = kinds.where("copies > 1").select("anchor", "range")
