@@ -16,6 +16,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ from aeolus.session import cut_lineage
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
-_SLICE = 4 << 20
+_SLICE = 16 << 20
 
 
 @lru_cache(maxsize=2)
@@ -42,23 +44,53 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def byte_signs() -> list[str]:
+    """The sign that byte-level vocabularies use for each byte: itself if printable, else one from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    other = iter(range(0x100, 0x200))
+    return [chr(b if b in plain else next(other)) for b in range(256)]
+
+
+def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[list[int]]:
+    """Token ids of each word. A lower-case run of letters is one piece for the model, so it skips the steps before it."""
+    model, signs = tokenizer.model, byte_signs()
+    letters = [w.isalpha() and w == w.lower() and (w.isascii() or is_normalized("NFC", w)) for w in words]
+    rest = iter(tokenizer.encode_batch([w for w, plain in zip(words, letters, strict=True) if not plain], add_special_tokens=False))
+    return [
+        [t.id for t in model.tokenize(w if w.isascii() else "".join(signs[b] for b in w.encode()))] if plain else next(rest).ids
+        for w, plain in zip(words, letters, strict=True)
+    ]
+
+
 def word_tokens(texts: list[str], tokenizer: Tokenizer) -> list[np.ndarray]:
-    """Token ids of whole texts, for tokenizers that never join text across a space.
+    """Token ids of whole texts, exactly as ``tokenizer`` gives them.
 
-    Texts are split at single spaces, and each different word is encoded once.
+    It must fold case, drop white space, and part letters from punctuation, so that a
+    text is a row of words; each different word is then encoded once.
     """
-    words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    parts = [tokenizer.encode(x, add_special_tokens=False).ids for x in ("\u00c9A, b\nc", "\u00e9a", ",", "b", "c")]
+    if parts[0] != sum(parts[1:], []):
+        raise ValueError("the tokenizer does not encode words on their own")
+    # Special tokens are spelled <|like this|>, and must be seen whole.
+    special = [k for k, text in enumerate(texts) if "<|" in text]
+    # U+0130 becomes a letter and a mark in lower case, and the mark joins what follows.
+    line = pc.replace_substring(pc.ascii_lower(pa.array(texts, pa.large_string())), "\n", " ")
+    words = pc.split_pattern(pc.replace_substring_regex(line, r"([^\P{L}\x{130}])([.,;:!?])", r"\1 \2"), " ")
     coded = words.flatten().dictionary_encode()
-    encoded = [np.array(e.ids, dtype=np.uint32) for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    lengths = np.array([len(e) for e in encoded], dtype=np.int64)
-    tokens = np.concatenate(encoded) if encoded else np.zeros(0, dtype=np.uint32)
+    encoded = _encode_words(coded.dictionary.to_pylist(), tokenizer)
+    lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+    tokens = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=lengths.sum())
     first = np.cumsum(lengths) - lengths
     index = coded.indices.to_numpy()
     counts = lengths[index]
     ends = np.cumsum(counts)
     flat = tokens[np.repeat(first[index] - (ends - counts), counts) + np.arange(counts.sum())]
     stops = np.append(0, ends)[words.offsets.to_numpy()]
-    return [flat[a:b] for a, b in zip(stops[:-1], stops[1:], strict=True)]
+    found = [flat[a:b] for a, b in zip(stops[:-1], stops[1:], strict=True)]
+    for k in special:
+        found[k] = np.array(tokenizer.encode(texts[k], add_special_tokens=False).ids, dtype=np.uint32)
+    return found
 
 
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
