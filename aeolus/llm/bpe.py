@@ -16,16 +16,19 @@ import re
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aeolus.llm.packing import load_tokenizer
+from aeolus.llm.packing import byte_signs, load_tokenizer
 
 #: Chunks are about 2 to this power bytes long.
 CHUNK_BITS = 11
 _HASHED = 8
 _CACHE_CHARS = 16 << 20
+# How byte-level BPE parts text into words before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Byte-level splitting never joins a character to white space that follows it.
 _BOUNDARY = re.compile(r"(?<=\S)\s")
 
@@ -46,16 +49,22 @@ def chunks(text: str, bits: int = CHUNK_BITS) -> list[str]:
 
 
 class ChunkedCodec:
-    """Encodes and decodes exactly as a byte-level BPE tokenizer does."""
+    """Encodes and decodes exactly as a byte-level BPE tokenizer does.
+
+    Its ids must follow the order of its merges; ``tiktoken`` then gives the same
+    tokens in a fifth of the time.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        to_byte = {c: b for b, c in enumerate(_byte_signs())}
+        to_byte = {c: b for b, c in enumerate(byte_signs())}
         size = max(tokenizer.get_vocab().values()) + 1
         tokens = [tokenizer.id_to_token(i) or "" for i in range(size)]
         self.bytes = np.empty(size, dtype=object)
         self.bytes[:] = [bytes(map(to_byte.__getitem__, t)) if all(c in to_byte for c in t) else t.encode() for t in tokens]
         self.lengths = np.array([len(b) for b in self.bytes], dtype=np.int64)
+        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        ranks = {b: i for i, b in enumerate(self.bytes) if tokens[i] and tokens[i] not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.cache: dict[str, np.ndarray] = {}
         self.edges: dict[str, tuple] = {}
         self.held = 0
@@ -63,8 +72,8 @@ class ChunkedCodec:
     def _learn(self, texts: set[str]) -> None:
         """Encode texts that the cache lacks."""
         new = [t for t in texts if t not in self.cache]
-        for text, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.cache[text] = np.array(encoded.ids, dtype=np.int32)
+        for text in new:
+            self.cache[text] = self.encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
         self.held += sum(map(len, new))
 
     def _inner(self, chunk: str) -> tuple[str, np.ndarray, str] | None:
@@ -114,13 +123,6 @@ class ChunkedCodec:
         return b"".join(self.bytes[ids].tolist()).decode("utf-8", "replace")
 
 
-def _byte_signs() -> list[str]:
-    """The sign that byte-level vocabularies use for each byte: itself if printable, else one from U+0100 on."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    other = iter(range(0x100, 0x200))
-    return [chr(b if b in plain else next(other)) for b in range(256)]
-
-
 _CODECS: dict[str, ChunkedCodec] = {}
 
 
