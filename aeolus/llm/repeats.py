@@ -146,7 +146,8 @@ def with_repeats(
     doc, mark = _identity(key, text)
     texts = docs.select(doc.alias("doc"), mark.alias("mark"), F.col(text).alias("text")).where("text is not null")
     ranges = anchored_ranges(texts, units, size, gram)
-    common = ranges.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    # Read back, so that a join with a very common anchor can be split among tasks.
+    common = cut_lineage(ranges.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     found = cut_lineage(ranges.join(common, "anchor"))
     place = ["anchor", "copies", "start", "count", "lead"]
     kinds = cut_lineage(found.groupBy("anchor", "range").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "start", "count", "lead")).alias("at")))
