@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from aeolus.llm.codepoints import bound_batches
 from aeolus.llm.packing import byte_signs, load_tokenizer
 
 #: Chunks are about 2 to this power bytes long.
@@ -134,6 +135,7 @@ def _codec(definition: str) -> ChunkedCodec:
 
 
 def _definition(spark: SparkSession, tokenizer_file: str):
+    bound_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 

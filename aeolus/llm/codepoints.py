@@ -6,6 +6,17 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+#: Texts sent to a Python worker at a time.
+TEXTS_A_BATCH = 1_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in smaller batches than Spark's default, which holds too much where texts are long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_A_BATCH:
+        spark.conf.set(name, TEXTS_A_BATCH)
 
 
 class Slice(NamedTuple):

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeolus.llm.codepoints import Slice, slices, sums_by_piece
+from aeolus.llm.codepoints import Slice, bound_batches, slices, sums_by_piece
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 2, 3)
@@ -68,6 +68,7 @@ def train_language_model(
     the text, so the choice does not depend on partitioning.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text is not null and lang is not null")
     share = min(1.0, training_rows / max(rows.count(), 1))
     if share < 1:
@@ -109,6 +110,7 @@ def predict_language(spark: SparkSession, model: LanguageModel | None, text: Col
     ``score`` is the posterior probability of ``lang``. Texts that are null or hold
     no letter get ``und`` with score 0, and so do all texts if there is no model.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from aeolus.llm.codepoints import bound_batches
 from aeolus.session import cut_lineage
 
 CAPACITY = 4096
@@ -99,6 +100,18 @@ def piece_lengths(tokens: int, capacity: int) -> list[int]:
     return [capacity] * (tokens // capacity) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches up to some size, so that words they share are encoded once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held += [batch] if len(batch) else []
+        if sum(b.nbytes for b in held) >= _SLICE:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """One row for each piece: where it lies in its document and in its sequence.
 
@@ -108,6 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     """
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -116,24 +130,20 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
         tokenizer = load_tokenizer(definition.value)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity.bit_length(), dtype=np.int64)
-        for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-            edges = [0, *(np.flatnonzero(np.diff(sizes // _SLICE)) + 1), len(sizes)]
-            for a, b in zip(edges[:-1], edges[1:], strict=True):
-                part = batch.slice(a, b - a)
-                rows = []
-                for row, ids in enumerate(word_tokens(pc.fill_null(part["text"], "").to_pylist(), tokenizer)):
-                    ids = np.append(ids, end_id).astype("<u4")
-                    start = 0
-                    for length in piece_lengths(len(ids), capacity):
-                        shares = capacity.bit_length() - length.bit_length()
-                        rows.append((row, start, length, zlib.crc32(ids[start : start + length]), len(ids), shares, seen[shares]))
-                        seen[shares] += 1
-                        start += length
-                if rows:
-                    columns = np.array(rows, dtype=np.int64).T
-                    names = ["start", "length", "ids_crc32", "doc_tokens", "shares", "at"]
-                    yield pa.RecordBatch.from_arrays([part["key"].take(pa.array(columns[0])), *map(pa.array, columns[1:]), pa.array(np.full(len(rows), task))], names=["key", *names, "task"])
+        for part in _gathered(batches):
+            rows = []
+            for row, ids in enumerate(word_tokens(pc.fill_null(part["text"], "").to_pylist(), tokenizer)):
+                ids = np.append(ids, end_id).astype("<u4")
+                start = 0
+                for length in piece_lengths(len(ids), capacity):
+                    shares = capacity.bit_length() - length.bit_length()
+                    rows.append((row, start, length, zlib.crc32(ids[start : start + length]), len(ids), shares, seen[shares]))
+                    seen[shares] += 1
+                    start += length
+            columns = np.array(rows, dtype=np.int64).T
+            names = ["start", "length", "ids_crc32", "doc_tokens", "shares", "at"]
+            keys = part["key"].take(pa.array(columns[0]))
+            yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns[1:]), pa.array(np.full(len(rows), task))], names=["key", *names, "task"])
 
     kind = docs.schema[key].dataType.simpleString()
     numbers = ", ".join(f"{c} long" for c in ("start", "length", "ids_crc32", "doc_tokens", "shares", "at", "task"))

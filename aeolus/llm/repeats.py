@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeolus.llm.codepoints import bound_batches
 from aeolus.session import cut_lineage
 
 #: Turns a text into an array of its units: bytes, or 64-bit values for longer units.
@@ -143,6 +144,7 @@ def with_repeats(
     units from ``start`` on, and ``task`` never parts an anchor's ranges. It returns
     ``(doc, mark, start, end)`` for the repeated windows of ranges that occur once.
     """
+    bound_batches(docs.sparkSession)
     doc, mark = _identity(key, text)
     texts = docs.select(doc.alias("doc"), mark.alias("mark"), F.col(text).alias("text")).where("text is not null")
     ranges = anchored_ranges(texts, units, size, gram)

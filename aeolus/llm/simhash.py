@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeolus.llm.codepoints import bound_batches
 from aeolus.llm.components import connected_components
 from aeolus.session import cut_lineage
 
@@ -109,6 +110,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies costs one entry. Null and empty texts share fingerprint 0. Rows that
     repeat a key are kept.
     """
+    bound_batches(docs.sparkSession)
     prints = cut_lineage(docs.select(F.col(key).alias("key"), simhash(F.col(text), shingle_words).alias("fp")))
     distinct = prints.groupBy("fp").agg(F.min("key").alias("first"))
     groups = connected_components(fingerprint_links(distinct.select("fp"), max_bits))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeolus.llm.codepoints import slices
+from aeolus.llm.codepoints import bound_batches, slices
 from aeolus.llm.language_id import in_fold
 from aeolus.session import cut_lineage
 
@@ -135,6 +135,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic_rows: int = T
     sampled by a hash of doc_id down to about the given numbers of rows. Null ids,
     texts and labels are ignored; without any toxic example every score is 0.
     """
+    bound_batches(docs.sparkSession)
     labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
     known, prior = labels.agg(F.count("*"), F.avg("toxic")).first()
     if not known or not prior:
@@ -175,6 +176,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic_rows: int = T
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Probability (0 to 1) that each text is toxic; null and empty texts get the score of a text without words."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
