@@ -33,7 +33,7 @@ from aeolus.session import cut_lineage
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
-_SLICE = 16 << 20
+_SLICE = 6 << 20
 
 
 @lru_cache(maxsize=2)
@@ -80,14 +80,14 @@ def word_tokens(texts: list[str], tokenizer: Tokenizer) -> list[np.ndarray]:
     words = pc.split_pattern(pc.replace_substring_regex(line, r"([^\P{L}\x{130}])([.,;:!?])", r"\1 \2"), " ")
     coded = words.flatten().dictionary_encode()
     encoded = _encode_words(coded.dictionary.to_pylist(), tokenizer)
-    lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+    lengths = np.fromiter(map(len, encoded), dtype=np.int32, count=len(encoded))
     tokens = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=lengths.sum())
-    first = np.cumsum(lengths) - lengths
+    first = np.cumsum(lengths, dtype=np.int32) - lengths
     index = coded.indices.to_numpy()
     counts = lengths[index]
-    ends = np.cumsum(counts)
-    flat = tokens[np.repeat(first[index] - (ends - counts), counts) + np.arange(counts.sum())]
-    stops = np.append(0, ends)[words.offsets.to_numpy()]
+    ends = np.cumsum(counts, dtype=np.int32)
+    flat = tokens[np.repeat(first[index] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
+    stops = np.append(np.int32(0), ends)[words.offsets.to_numpy()]
     found = [flat[a:b] for a, b in zip(stops[:-1], stops[1:], strict=True)]
     for k in special:
         found[k] = np.array(tokenizer.encode(texts[k], add_special_tokens=False).ids, dtype=np.uint32)

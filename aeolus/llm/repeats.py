@@ -29,7 +29,7 @@ from aeolus.session import cut_lineage
 #: Turns a text into an array of its units: bytes, or 64-bit values for longer units.
 Units = Callable[[str], np.ndarray]
 
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 _PLACE = np.uint64((1 << 24) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.append(np.uint64(1), np.full(_SLICE * 2, np.uint64(_BASE))))
