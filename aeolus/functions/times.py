@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ def parse_instant(text: Column) -> Column:
 
 
 def ts(value: datetime | str) -> Column:
-    """A timestamp literal; strings are read as UTC wall-clock time."""
+    """A timestamp literal; strings and zoneless datetimes are UTC wall-clock time."""
     if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
+        value = datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
     return F.lit(value).cast("timestamp")
 
 

@@ -210,7 +210,7 @@ def fit_ridge(frame: DataFrame, keys: Sequence[str] = FRAME_KEY, alphas: Sequenc
     u = [sum((inv[j * d + k] * z[k] for k in range(d)), F.lit(0.0)).alias(f"_u{j}") for j in range(d)]
     step = rows.join(solved, keys).select(*keys, "alpha", "n", "z", (F.col("yc") - pred).alias("_e"), *u)
     quad = sum((F.col("z")[j] * F.col(f"_u{j}") for j in range(d)), F.lit(0.0))
-    loo = step.select(*keys, "alpha", (F.col("_e") / (F.lit(1.0) - (F.lit(1.0) / F.col("n") + quad))).alias("loo"))
+    loo = step.select(*keys, "alpha", F.try_divide(F.col("_e"), F.lit(1.0) - (F.lit(1.0) / F.col("n") + quad)).alias("loo"))
     score = loo.groupBy(*keys, "alpha").agg(F.avg(F.col("loo") * F.col("loo")).alias("loo_mse"))
     best = score.groupBy(*keys).agg(F.min(F.struct("loo_mse", "alpha")).alias("b")).select(*keys, F.col("b.alpha").alias("alpha"))
     chosen = solved.join(best, [*keys, "alpha"])

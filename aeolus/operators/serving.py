@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from aeolus.constants import DEFAULT_AS_OF, GRID_CORRECTED, GRID_RAW, MEASURES, TARGETS, TRUTH_SOURCE
 from aeolus.functions.times import hours, ts
-from aeolus.operators.latest import distinct_by_key, latest_predictions
+from aeolus.functions.numeric import nan_to_null
+from aeolus.operators.latest import distinct_by_key, latest_predictions, truth_observations
 
 CHAMPION_COLUMNS = ("location_id", "variable", "model_version", "mae", "n_scored", "window_hours", "evaluated_at")
 DISPLAYED_MODELS = ("ensemble", "gmx_corrected", "aix_raw", "gmx_raw")
@@ -22,6 +23,29 @@ def stored_champions(model_champions: DataFrame) -> DataFrame:
     return distinct_by_key(model_champions.select(*CHAMPION_COLUMNS), ["location_id", "variable"])
 
 
+def daily_weather(observations: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row per location and day of its own calendar: extremes, means, rain and completeness.
+
+    A day runs from midnight to midnight in the location's time zone (UTC if it has
+    none), so it has 23 or 25 hours when the clocks change.  NaN counts as missing.
+    """
+    measures = ("temperature_c", "precipitation_mm", "wind_speed_ms")
+    zones = locations.select("location_id", F.coalesce("timezone", F.lit("UTC")).alias("_zone"))
+    rows = truth_observations(observations, TRUTH_SOURCE, measures).join(zones, "location_id")
+    rows = rows.select("location_id", "_zone", F.to_date(F.from_utc_timestamp("time", F.col("_zone"))).alias("local_date"), *[nan_to_null(F.col(m)).alias(m) for m in measures])
+    midnight = [F.to_utc_timestamp(F.date_add("local_date", d).cast("timestamp"), F.col("_zone")) for d in (0, 1)]
+    days = rows.groupBy("location_id", "local_date", "_zone").agg(
+        F.min("temperature_c").alias("temperature_min"),
+        F.max("temperature_c").alias("temperature_max"),
+        F.avg("temperature_c").alias("temperature_mean"),
+        F.sum("precipitation_mm").alias("precipitation_total"),
+        F.max("wind_speed_ms").alias("wind_max"),
+        F.count("*").alias("n_observed"),
+    )
+    hours_long = (F.unix_seconds(midnight[1]) - F.unix_seconds(midnight[0])) / 3600
+    return days.withColumn("day_hours", F.round(hours_long).cast("int")).drop("_zone")
+
+
 def best_forecast(predictions: DataFrame, model_champions: DataFrame) -> DataFrame:
     """Each variable from its location's champion, merged by valid time.
 

@@ -80,33 +80,36 @@ def resolved_grid_forecasts(
     return rows
 
 
-def grid_cycle(
-    spark: SparkSession,
-    root: str,
-    request_time: datetime = DEFAULT_AS_OF + timedelta(hours=6),
-    correction_models: str | None = None,
-) -> DataFrame:
+def _with_corrections(t: Tables, rows: DataFrame, now: datetime) -> DataFrame:
+    """Raw and corrected predictions, dated ``now``, of grid forecast rows."""
+    run = rows.select("*", ts(now).alias("created_at"), correction.correction_features(rows).alias("features"))
+    return correction.raw_and_corrected(run, correction.current_corrections(t.correction_models), correction.stored_residuals)
+
+
+def grid_predictions(spark: SparkSession, root: str, now: datetime = DEFAULT_AS_OF + timedelta(hours=6)) -> DataFrame:
+    """Score the newest available grid run with the stored corrections and append the result to the prediction history."""
+    t = Tables(spark, root)
+    requests = spark.range(1).select(ts(now).alias("request_time"))
+    scored = cut_lineage(_with_corrections(t, resolved_grid_forecasts(spark, t, requests), now))
+    storage.append_table(scored.select(*predictions.PREDICTION_COLUMNS), f"{new_workspace(spark, 'grid_predictions')}/predictions", "valid_time")
+    return scored
+
+
+def grid_cycle(spark: SparkSession, root: str, request_time: datetime = DEFAULT_AS_OF + timedelta(hours=6)) -> DataFrame:
     """Newest available grid run -> forecast rows for every location.
 
-    Rows are upserted into the forecast table and appended as raw
-    predictions; corrected predictions follow for locations with a promoted
-    model in ``correction_models`` (a stored correction-gate table).
+    Rows are upserted into the forecast table.  Raw predictions are appended for
+    all of them, corrected ones for locations with a stored correction.
     """
     t = Tables(spark, root)
     ws = new_workspace(spark, "grid_cycle")
     requests = spark.range(1).select(ts(request_time).alias("request_time"))
     rows = cut_lineage(resolved_grid_forecasts(spark, t, requests))
-    fetched = rows.withColumn("fetched_at", ts(request_time))
-    upsert_nwp_table(spark, f"{ws}/nwp_forecasts", fetched, f"{ws}/staging")
-    raw = predictions.raw_predictions(fetched)
-    storage.append_table(raw.select(*predictions.PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")
-    if correction_models is not None:
-        models = spark.read.parquet(correction_models)
-        both = correction.apply_correction(fetched, models)
-        corrected = both.where(F.col("model_version") == GRID_CORRECTED).join(
-            models.where("promoted").select("location_id").distinct(), "location_id", "left_semi"
-        )
-        storage.append_table(corrected.select(*predictions.PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")
+    upsert_nwp_table(spark, f"{ws}/nwp_forecasts", rows.withColumn("fetched_at", ts(request_time)), f"{ws}/staging")
+    scored = _with_corrections(t, rows, request_time)
+    known = scored.join(t.correction_models.select("location_id").distinct(), "location_id", "left_semi")
+    appended = scored.where(F.col("model_version") != GRID_CORRECTED).unionByName(known.where(F.col("model_version") == GRID_CORRECTED))
+    storage.append_table(appended.select(*predictions.PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")
     return rows
 
 

@@ -184,3 +184,9 @@ def resolve_available_run(
 ) -> DataFrame:
     requests = cycles.hourly_requests(spark, start, end)
     return cycles.resolve_available_run(requests, Tables(spark, root).grid_values)
+
+
+def daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather record of each configured location."""
+    t = Tables(spark, root)
+    return serving.daily_weather(t.observations, t.locations)

@@ -18,6 +18,7 @@ TABLES = (
     "model_champions",
     "alert_history",
     "ensemble_models",
+    "correction_models",
 )
 
 

@@ -1,9 +1,11 @@
 """Streaming jobs equal their batch results across micro-batches and restarts."""
 
+import shutil
+
 import pandas as pd
 from pyspark.sql import functions as F
 
-from aeolus.plans import alerting
+from aeolus.plans import alerting, streams
 from aeolus.sources import stream_codec
 from aeolus.streaming import alerts as alert_stream
 from aeolus.streaming import ingest as ingest_stream
@@ -83,3 +85,18 @@ def test_stream_alerts_equal_batch_after_restart(spark, sf001, tmp_path):
     exp = {(r.location_id, r.rule_id, r.triggered_at) for r in batch.collect()}
     assert got == exp
     assert spark.read.parquet(paths.topic).count() == len(got)
+
+
+def test_a_topic_in_one_file_and_in_many_is_read_alike(spark, sf0001, tmp_path):
+    source = f"{sf0001}/observation_stream.parquet"
+    for name, parts in (("one", None), ("many", 3)):
+        folder = tmp_path / name
+        folder.mkdir()
+        if parts:
+            spark.read.parquet(source).repartition(parts).write.parquet(f"{folder}/observation_stream.parquet")
+        else:
+            shutil.copy(source, folder)
+        query = streams.topic_stream(spark, str(folder)).writeStream.format("memory").queryName(f"topic_{name}").trigger(availableNow=True).start()
+        query.awaitTermination()
+    assert spark.table("topic_many").exceptAll(spark.table("topic_one")).count() == 0
+    assert spark.table("topic_many").count() == spark.read.parquet(source).count() > 0
