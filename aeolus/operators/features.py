@@ -59,13 +59,13 @@ LOOKBACK_ROWS = 12
 
 def observed_series(
     observations: DataFrame,
-    source: str = TRUTH_SOURCE,
+    source: str | None = TRUTH_SOURCE,
     until: datetime | None = None,
     measures: tuple[str, ...] = MEASURES,
 ) -> DataFrame:
-    """One source's rows, one per (location, time), partitioned by location,
-    with only ``measures`` read."""
-    obs = observations.where(F.col("source") == F.lit(source))
+    """One source's rows (all rows if None), one per (location, time), partitioned
+    by location, with only ``measures`` read."""
+    obs = observations if source is None else observations.where(F.col("source") == F.lit(source))
     if until is not None:
         obs = obs.where(F.col("time") <= F.lit(until))
     obs = obs.select("time", "location_id", *measures).repartition("location_id")
@@ -115,7 +115,7 @@ def rolling_features(observations: DataFrame, source: str = TRUTH_SOURCE) -> Dat
 
 def feature_rows(
     observations: DataFrame,
-    source: str = TRUTH_SOURCE,
+    source: str | None = TRUTH_SOURCE,
     latest_only: bool = True,
     until: datetime | None = None,
 ) -> DataFrame:
@@ -221,26 +221,10 @@ WHERE k = 1
 """
 
 
-def newest_feature_rows_for(
-    stored: DataFrame,
-    touched: DataFrame,
-    since: Column,
-    source: str = TRUTH_SOURCE,
-) -> DataFrame:
-    """Newest feature row of each touched location, reading mostly recent rows.
-
-    The newest row needs a location's last ``LOOKBACK_ROWS`` rows.  A location
-    with at least that many rows at or after ``since`` has all of them there,
-    so only the recent slice is read for it (a time filter that prunes date
-    partitions); locations with fewer recent rows fall back to their whole
-    series (a location filter that row-group statistics can skip on).  The
-    result equals ``feature_rows`` over the whole table for those locations.
-    """
-    rows = stored.where(F.col("source") == F.lit(source)).join(touched.select("location_id").distinct(), "location_id", "left_semi")
-    recent = rows.where(F.col("time") >= since)
-    dense = recent.groupBy("location_id").agg(F.count_distinct("time").alias("_n")).where(F.col("_n") >= LOOKBACK_ROWS)
-    sparse = touched.select("location_id").distinct().join(dense, "location_id", "left_anti")
-    series = recent.join(dense.select("location_id"), "location_id", "left_semi").unionByName(
-        rows.join(sparse, "location_id", "left_semi")
-    )
-    return feature_rows(series, source, latest_only=True)
+def newest_feature_rows_by_source(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Newest feature row of each ``(location_id, source)`` in ``touched``."""
+    pair = ["location_id", "source"]
+    rows = stored.join(touched.select(*pair).distinct(), pair, "left_semi")
+    # A location's sources are series of their own, so the pair takes the place of the location.
+    newest = feature_rows(rows.withColumn("location_id", F.struct(*pair)), source=None)
+    return newest.select("time", "location_id.*", *FEATURE_COLUMNS)

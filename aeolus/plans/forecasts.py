@@ -3,56 +3,44 @@ champions and the model registry."""
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeolus import storage
-from aeolus.constants import CHAMPION_HOURS, DEFAULT_AS_OF, GRID_CORRECTED, GRID_MODEL, MEASURES
+from aeolus.constants import CHAMPION_HOURS, DEFAULT_AS_OF, GRID_CORRECTED, GRID_MODEL
 from aeolus.functions.times import hours, ts
-from aeolus.operators import correction, cycles, ensemble_models, predictions, verification
-from aeolus.operators.latest import current_forecasts
+from aeolus.operators import correction, cycles, ensemble, ensemble_models, predictions, serving, verification
 from aeolus.operators.serving import CHAMPION_COLUMNS, stored_champions
 from aeolus.operators.upsert import merge_last_write
+from aeolus.plans import history
+from aeolus.plans.ensemble import future_members
 from aeolus.session import cut_lineage, new_workspace
 from aeolus.sources import grid, payloads
 from aeolus.tables import Tables
 
-NWP_KEY = ("run_time", "valid_time", "location_id", "model")
-NWP_COLUMNS = ("run_time", "valid_time", "location_id", "model", "horizon_hours", *MEASURES, "fetched_at")
-
-
-class PredictionConflict(RuntimeError):
-    """A prediction batch repeats a stored key or one of its own."""
-
-
-def append_predictions_checked(spark: SparkSession, path: str, existing: DataFrame, batch: DataFrame) -> tuple[DataFrame, bool]:
-    """Append ``batch`` to the prediction history at ``path`` only if no key
-    conflicts; returns the per-row statuses and whether it was appended."""
-    status = predictions.key_status(existing, batch).cache()
-    conflicts = status.where(F.col("status") == "conflict").limit(1).count()
-    if conflicts == 0:
-        storage.append_table(batch.select(*predictions.PREDICTION_COLUMNS), path, "valid_time")
-    return status, conflicts == 0
+log = logging.getLogger(__name__)
 
 
 def append_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Baseline predictions checked against the stored history by key."""
+    """Baseline predictions with their status in an append to the stored history.
+
+    If a single one conflicts, none is appended.
+    """
     t = Tables(spark, root)
-    ws = new_workspace(spark, "append_predictions")
-    batch = payloads.baseline_predictions(t.payload_archive)
-    status, _ = append_predictions_checked(spark, f"{ws}/predictions", t.predictions, batch)
-    return status
+    batch = cut_lineage(payloads.baseline_predictions(t.payload_archive))
+    try:
+        history.append_predictions(spark, f"{new_workspace(spark, 'append_predictions')}/predictions", batch, t.predictions)
+    except history.PredictionConflict as conflict:
+        log.warning("%s", conflict)
+    return predictions.key_status(t.predictions, batch)
 
 
-def upsert_nwp_table(spark: SparkSession, path: str, landed: DataFrame, staging: str) -> DataFrame:
-    """Merge landed forecast rows into the forecast table (latest landing wins),
-    partitioned by run date."""
-    batch = landed.select(*NWP_COLUMNS)
-    return storage.upsert_table(
-        spark, path, batch, NWP_KEY, NWP_COLUMNS, "run_time", ["fetched_at"], staging, ["location_id", "model", "run_time"]
-    )
+def upsert_nwp(spark: SparkSession, root: str) -> DataFrame:
+    """Landed forecast rows reduced to the forecast table, which is written by run date."""
+    landed = Tables(spark, root).nwp_forecasts
+    return history.store_forecasts(f"{new_workspace(spark, 'upsert_nwp')}/nwp_forecasts", landed)
 
 
 def point_model_cycle(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +52,9 @@ def point_model_cycle(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ws = new_workspace(spark, "point_model_cycle")
     rows = cut_lineage(payloads.point_model_forecasts(t.payload_archive))
-    upsert_nwp_table(spark, f"{ws}/nwp_forecasts", rows, f"{ws}/staging")
+    history.store_forecasts(f"{ws}/nwp_forecasts", rows, t.nwp_forecasts)
     preds = predictions.raw_predictions(rows).select(*predictions.PREDICTION_COLUMNS)
-    storage.append_table(preds, f"{ws}/predictions", "valid_time")
+    history.append_predictions(spark, f"{ws}/predictions", preds)
     return preds
 
 
@@ -91,7 +79,7 @@ def grid_predictions(spark: SparkSession, root: str, now: datetime = DEFAULT_AS_
     t = Tables(spark, root)
     requests = spark.range(1).select(ts(now).alias("request_time"))
     scored = cut_lineage(_with_corrections(t, resolved_grid_forecasts(spark, t, requests), now))
-    storage.append_table(scored.select(*predictions.PREDICTION_COLUMNS), f"{new_workspace(spark, 'grid_predictions')}/predictions", "valid_time")
+    history.append_predictions(spark, f"{new_workspace(spark, 'grid_predictions')}/predictions", scored)
     return scored
 
 
@@ -105,14 +93,35 @@ def grid_cycle(spark: SparkSession, root: str, request_time: datetime = DEFAULT_
     ws = new_workspace(spark, "grid_cycle")
     requests = spark.range(1).select(ts(request_time).alias("request_time"))
     rows = cut_lineage(resolved_grid_forecasts(spark, t, requests))
-    upsert_nwp_table(spark, f"{ws}/nwp_forecasts", rows.withColumn("fetched_at", ts(request_time)), f"{ws}/staging")
+    history.store_forecasts(f"{ws}/nwp_forecasts", rows.withColumn("fetched_at", ts(request_time)))
     scored = _with_corrections(t, rows, request_time)
     known = scored.join(t.correction_models.select("location_id").distinct(), "location_id", "left_semi")
     appended = scored.where(F.col("model_version") != GRID_CORRECTED).unionByName(known.where(F.col("model_version") == GRID_CORRECTED))
-    storage.append_table(appended.select(*predictions.PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")
+    history.append_predictions(spark, f"{ws}/predictions", appended)
     return rows
 
 
+def forecast_refresh(spark: SparkSession, root: str, now: datetime = DEFAULT_AS_OF + timedelta(hours=6)) -> DataFrame:
+    """From the newest landed grid run to the served forecast.
+
+    The run is stored, corrected with the stored models and added to the prediction
+    history; ensemble predictions over that history follow. Each variable is then
+    served from its location's stored champion. Locations that the run does not cover
+    are served from their earlier predictions.
+    """
+    t = Tables(spark, root)
+    ws = new_workspace(spark, "forecast_refresh")
+    rows = cut_lineage(resolved_grid_forecasts(spark, t, spark.range(1).select(ts(now).alias("request_time"))))
+    history.store_forecasts(f"{ws}/nwp_forecasts", rows.withColumn("fetched_at", ts(now)), t.nwp_forecasts)
+    scored = cut_lineage(_with_corrections(t, rows, now).select(*predictions.PREDICTION_COLUMNS))
+    history.append_predictions(spark, f"{ws}/predictions", scored, t.predictions)
+    known = t.predictions.select(*predictions.PREDICTION_COLUMNS).unionByName(scored)
+    stacked = ensemble.apply_ensemble(future_members(known, now), ensemble_models.current_models(t.ensemble_models), now)
+    stacked = cut_lineage(stacked.select(*predictions.PREDICTION_COLUMNS))
+    history.append_predictions(spark, f"{ws}/predictions", stacked, t.predictions)
+    return serving.best_forecast(known.unionByName(stacked), t.model_champions)
+
+
 def backfill_runs(
     spark: SparkSession,
     root: str,
@@ -127,8 +136,8 @@ def backfill_runs(
     last = datetime(end.year, end.month, end.day, cycle_hour)
     planned = spark.range(days).select((ts(last) - hours(F.col("id").cast("int") * 24)).alias("planned"))
     requests = planned.select((F.col("planned") + hours(5)).alias("request_time"))
-    rows = resolved_grid_forecasts(spark, t, requests, max_horizon=horizons)
-    upsert_nwp_table(spark, f"{ws}/nwp_forecasts", rows.withColumn("fetched_at", F.current_timestamp()), f"{ws}/staging")
+    rows = cut_lineage(resolved_grid_forecasts(spark, t, requests, max_horizon=horizons))
+    history.store_forecasts(f"{ws}/nwp_forecasts", rows.withColumn("fetched_at", F.current_timestamp()))
     return rows
 
 

@@ -1,7 +1,8 @@
 """Observation ingest jobs: cycles, backfills and full rebuilds.
 
 Each job writes its tables below a fresh workspace in the session's
-checkpoint folder and returns the observations table as stored.
+checkpoint folder, observations for the touched dates only, and returns the
+observations table as it then is.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from aeolus import storage
 from aeolus.constants import ARCHIVE_SOURCE, CURRENT_SOURCE, FORECAST_SOURCE, TRUTH_SOURCE
 from aeolus.functions.times import ts
 from aeolus.operators import features, ingest, serving
-from aeolus.operators.predictions import PREDICTION_COLUMNS, point_model_predictions
+from aeolus.operators.predictions import point_model_predictions
+from aeolus.plans import history
 from aeolus.session import cut_lineage, new_workspace
 from aeolus.sources import payloads
 from aeolus.tables import Tables
@@ -23,56 +25,66 @@ from aeolus.tables import Tables
 OBS_SORT = ("location_id", "source", "time")
 
 
-def load_table(spark: SparkSession, df: DataFrame, path: str, time_col: str, sort=()) -> None:
-    """Initial load of a stored table into a workspace table."""
-    storage.write_table(df, path, time_col, sort)
+def _upsert_payload_rows(stored: DataFrame, rows: DataFrame, workspace: str) -> DataFrame:
+    return storage.upsert_over(
+        stored, f"{workspace}/observations", rows, ingest.OBSERVATION_KEY, ingest.OBSERVATION_COLUMNS, "time",
+        ingest.PAYLOAD_WRITE_ORDER, OBS_SORT,
+    )
+
+
+def _quarantine(archive: DataFrame, sources: list[str], workspace: str) -> DataFrame:
+    """Write the objects whose body does not parse, with their key; returns them."""
+    bad = payloads.quarantine(payloads.parse_hourly(payloads.distinct_objects(archive, sources)))
+    bad.write.parquet(f"{workspace}/quarantine")
+    return archive.sparkSession.read.parquet(f"{workspace}/quarantine")
+
+
+def hourly_observations(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of each hourly payload; bodies that do not parse go to a quarantine."""
+    archive = Tables(spark, root).payload_archive
+    _quarantine(archive, [TRUTH_SOURCE, ARCHIVE_SOURCE], new_workspace(spark, "hourly_observations"))
+    return payloads.hourly_observations(archive)
 
 
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     """Merge every parsed hourly payload row into the observations table."""
     t = Tables(spark, root)
-    ws = new_workspace(spark, "upsert_observations")
-    table = f"{ws}/observations"
-    load_table(spark, t.observations.select(*ingest.OBSERVATION_COLUMNS), table, "time", OBS_SORT)
-    batch = ingest.payload_rows(payloads.hourly_observations(t.payload_archive))
-    return storage.upsert_table(
-        spark, table, batch, ingest.OBSERVATION_KEY, ingest.OBSERVATION_COLUMNS, "time",
-        ingest.PAYLOAD_WRITE_ORDER, f"{ws}/staging", OBS_SORT,
-    )
+    rows = cut_lineage(ingest.payload_rows(payloads.hourly_observations(t.payload_archive)))
+    return _upsert_payload_rows(t.observations, rows, new_workspace(spark, "upsert_observations"))
 
 
 def backfill_observations(spark: SparkSession, root: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Load archived day payloads for [start, end] under the live source label."""
     t = Tables(spark, root)
     ws = new_workspace(spark, "backfill_observations")
-    table = f"{ws}/observations"
-    load_table(spark, t.observations.select(*ingest.OBSERVATION_COLUMNS), table, "time", OBS_SORT)
     hourly = payloads.hourly_observations(t.payload_archive, [ARCHIVE_SOURCE])
-    batch = ingest.in_date_range(ingest.payload_rows(hourly), start, end)
-    quarantined = payloads.quarantine(payloads.parse_hourly(payloads.distinct_objects(t.payload_archive, [ARCHIVE_SOURCE])))
-    quarantined.write.mode("overwrite").parquet(f"{ws}/quarantine")
-    return storage.upsert_table(
-        spark, table, batch, ingest.OBSERVATION_KEY, ingest.OBSERVATION_COLUMNS, "time",
-        ingest.PAYLOAD_WRITE_ORDER, f"{ws}/staging", OBS_SORT,
-    )
+    rows = cut_lineage(ingest.in_date_range(ingest.payload_rows(hourly), start, end))
+    _quarantine(t.payload_archive, [ARCHIVE_SOURCE], ws)
+    return _upsert_payload_rows(t.observations, rows, ws)
+
+
+def _archive_observations(archive: DataFrame) -> DataFrame:
+    """The observations that all payloads of the archive add up to."""
+    hourly = payloads.hourly_observations(archive, [TRUTH_SOURCE, ARCHIVE_SOURCE])
+    rows = ingest.payload_rows(hourly, payloads.current_observations(archive, with_ingest=True))
+    return ingest.upsert_observations(rows.select(*ingest.OBSERVATION_COLUMNS).limit(0), rows)
 
 
 def rebuild_observations_from_archive(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole archive into a fresh observations table."""
-    t = Tables(spark, root)
+    archive = Tables(spark, root).payload_archive
     ws = new_workspace(spark, "rebuild_observations")
-    archive = t.payload_archive
-    hourly = payloads.hourly_observations(archive, [TRUTH_SOURCE, ARCHIVE_SOURCE])
-    current = payloads.current_observations(archive, with_ingest=True)
-    rows = ingest.payload_rows(hourly, current)
-    empty = rows.select(*ingest.OBSERVATION_COLUMNS).limit(0)
-    merged = ingest.upsert_observations(empty, rows)
-    quarantined = payloads.quarantine(payloads.parse_hourly(payloads.distinct_objects(archive, [TRUTH_SOURCE, ARCHIVE_SOURCE])))
-    quarantined.write.mode("overwrite").parquet(f"{ws}/quarantine")
-    storage.write_table(merged, f"{ws}/observations", "time", OBS_SORT)
+    _quarantine(archive, [TRUTH_SOURCE, ARCHIVE_SOURCE, CURRENT_SOURCE], ws)
+    storage.write_table(_archive_observations(archive), f"{ws}/observations", "time", OBS_SORT)
     return storage.read_table(spark, f"{ws}/observations", ingest.OBSERVATION_COLUMNS)
 
 
+def audit_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stored observations differ from what the archived payloads say."""
+    t = Tables(spark, root)
+    return ingest.audit_observations(t.observations, _archive_observations(t.payload_archive))
+
+
 def ingest_cycle(
     spark: SparkSession,
     root: str,
@@ -82,45 +94,30 @@ def ingest_cycle(
     """One ingest cycle over the payloads landed in (start, end].
 
     Observation payloads are upserted into the observations table; bad bodies
-    are quarantined; the newest feature row per location is upserted into the
-    feature table; baseline predictions from the cycle's forecast payloads are
-    appended; row counts per location and table are recorded.  A backup
-    source that yields nothing (or only bad payloads) does not stop the cycle.
+    are quarantined; the newest feature row of every location and source with
+    new rows is stored; baseline predictions from the cycle's forecast payloads
+    are appended.  ``row_counts`` records the rows of each table, and
+    ``source_status`` how many payloads of each source came and failed: a backup
+    source that fails altogether does not stop the cycle.
     """
     t = Tables(spark, root)
     ws = new_workspace(spark, "ingest_cycle")
     in_cycle = t.payload_archive.where((F.col("ingested_at") > ts(start)) & (F.col("ingested_at") <= ts(end)))
-    table = f"{ws}/observations"
-    load_table(spark, t.observations.select(*ingest.OBSERVATION_COLUMNS), table, "time", OBS_SORT)
 
     hourly = payloads.hourly_observations(in_cycle, [TRUTH_SOURCE])
-    current = payloads.current_observations(in_cycle, with_ingest=True)
-    batch = cut_lineage(ingest.payload_rows(hourly, current))
-    quarantined = payloads.quarantine(payloads.parse_hourly(payloads.distinct_objects(in_cycle, [TRUTH_SOURCE, CURRENT_SOURCE])))
-    quarantined.write.mode("append").parquet(f"{ws}/quarantine")
-
-    stored = storage.upsert_table(
-        spark, table, batch, ingest.OBSERVATION_KEY, ingest.OBSERVATION_COLUMNS, "time",
-        ingest.PAYLOAD_WRITE_ORDER, f"{ws}/staging", OBS_SORT,
-    )
+    batch = cut_lineage(ingest.payload_rows(hourly, payloads.current_observations(in_cycle, with_ingest=True)))
+    bad = _quarantine(in_cycle, [TRUTH_SOURCE, CURRENT_SOURCE], ws)
+    came = spark.createDataFrame([(TRUTH_SOURCE,), (CURRENT_SOURCE,)], "source string")
+    for name, rows in (("payloads", in_cycle), ("unparseable", bad)):
+        came = came.join(rows.groupBy("source").agg(F.count_distinct("object_key").alias(name)), "source", "left")
+    came.na.fill(0).write.parquet(f"{ws}/source_status")
 
-    # Only locations with new rows can have a new newest feature row, and
-    # their newest rows sit at or after the batch's oldest time.
-    touched = batch.select("location_id").distinct()
-    oldest = batch.agg(F.min(F.unix_seconds("time"))).first()[0]
-    if oldest is not None:
-        since = F.timestamp_seconds(F.lit(oldest - 2 * 86400))
-        newest = features.newest_feature_rows_for(stored, touched, since)
-        storage.upsert_table(
-            spark, f"{ws}/features", newest, ["time", "location_id"], ["time", "location_id", *features.FEATURE_COLUMNS],
-            "time", staging_root=f"{ws}/staging",
-        )
+    stored = _upsert_payload_rows(t.observations, batch, ws)
+    storage.write_table(features.newest_feature_rows_by_source(stored, batch), f"{ws}/features", "time", ["location_id", "source", "time"])
 
     baseline = payloads.baseline_predictions(in_cycle.where(F.col("source") == FORECAST_SOURCE))
-    storage.append_table(baseline.select(*PREDICTION_COLUMNS), f"{ws}/predictions", "valid_time")
-
-    counts = serving.row_counts(observations=batch, predictions=baseline)
-    counts.write.mode("overwrite").parquet(f"{ws}/row_counts")
+    history.append_predictions(spark, f"{ws}/predictions", baseline)
+    serving.row_counts(observations=batch, predictions=baseline).write.parquet(f"{ws}/row_counts")
     return stored
 
 

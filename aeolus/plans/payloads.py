@@ -23,10 +23,6 @@ def bronze_binary(spark: SparkSession, root: str) -> DataFrame:
     return bronze.bronze_binary(spark, Tables(spark, root).payload_archive, path)
 
 
-def hourly_observations(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.hourly_observations(Tables(spark, root).payload_archive)
-
-
 def current_observations(spark: SparkSession, root: str) -> DataFrame:
     return payloads.current_observations(Tables(spark, root).payload_archive)
 
@@ -40,12 +36,20 @@ def point_model_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_batches(spark: SparkSession, root: str) -> DataFrame:
-    return stream_codec.encode_batches(Tables(spark, root).payload_archive)
+    """One envelope per ground-truth payload, written to the observation topic as (key, value) records."""
+    topic = new_workspace(spark, "encode_batches") + "/topic"
+    stream_codec.encode_batches(Tables(spark, root).payload_archive).write.parquet(topic)
+    written = spark.read.parquet(topic)
+    written.select("key", "value").write.parquet(f"{topic}_records")
+    return written
 
 
 def decode_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Accept or reject every envelope; rejected ones go to a dead-letter table with the reasons."""
     t = Tables(spark, root)
-    return stream_codec.decode_batches(t.observation_stream, t.locations).drop("e", "value")
+    decoded = stream_codec.decode_batches(t.observation_stream, t.locations).drop("e")
+    decoded.where(~F.col("accepted")).write.parquet(new_workspace(spark, "decode_batches") + "/dead_letter")
+    return decoded.drop("value")
 
 
 def validate_observations(spark: SparkSession, root: str) -> DataFrame:

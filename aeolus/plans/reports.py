@@ -49,6 +49,18 @@ def leaderboard(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
     return verification.leaderboard(evaluate_models(spark, root, as_of, hours))
 
 
+def lead_time_skill(spark: SparkSession, root: str) -> DataFrame:
+    """How far ahead each model still beats repeating the last observation."""
+    t = Tables(spark, root)
+    return verification.lead_time_skill(t.predictions, t.observations)
+
+
+def champion_backtest(spark: SparkSession, root: str, last: datetime = DEFAULT_AS_OF - timedelta(days=1), days: int = 6) -> DataFrame:
+    """How well the champions chosen on each of ``days`` days, up to ``last``, forecast the next."""
+    t = Tables(spark, root)
+    return verification.champion_backtest(t.predictions, t.observations, [last - timedelta(days=d) for d in reversed(range(days))])
+
+
 def latest_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Newest prediction per (location, model_version, horizon)."""
     return latest.latest_predictions(Tables(spark, root).predictions).select(
@@ -70,8 +82,7 @@ def latest_observation(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_history(spark: SparkSession, root: str, n: int = 72) -> DataFrame:
     """Last ``n`` observations per location and source, oldest ranked first."""
-    obs = Tables(spark, root).observations
-    return latest.recent_history(latest.distinct_by_key(obs, ["location_id", "source", "time"]), n)
+    return latest.recent_history(Tables(spark, root).observations, n)
 
 
 def recent_alerts(spark: SparkSession, root: str, limit: int = ALERT_LIST_LIMIT, start=None, end=None) -> DataFrame:
@@ -144,22 +155,16 @@ def feature_rows(spark: SparkSession, root: str, source: str = TRUTH_SOURCE, lat
 
 def evaluate_rules(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return alerts.evaluate_rules(latest.distinct_by_key(t.observations, ["time", "location_id", "source"]), t.alert_rules)
+    return alerts.evaluate_rules(t.observations, t.alert_rules)
 
 
 def suppress_recent_alerts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    obs = latest.distinct_by_key(t.observations, ["time", "location_id", "source"])
-    candidates = alerts.truth_rule_matches(obs, t.alert_rules)
+    candidates = alerts.truth_rule_matches(t.observations, t.alert_rules)
     kept = alerts.suppress_recent_alerts(candidates, t.alert_history)
     return kept.select("time", "location_id", "rule_id", "metric", "value", "threshold", "severity", "message")
 
 
-def upsert_nwp(spark: SparkSession, root: str) -> DataFrame:
-    """Landed forecast rows reduced to the current forecast table."""
-    return latest.current_forecasts(Tables(spark, root).nwp_forecasts)
-
-
 def latest_run(spark: SparkSession, root: str) -> DataFrame:
     """All horizons of the newest run per location and model."""
     current = latest.current_forecasts(Tables(spark, root).nwp_forecasts)

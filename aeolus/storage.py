@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,15 +92,43 @@ def upsert_table(
     return read_table(spark, path, columns)
 
 
+def touched_dates(batch: DataFrame, time_col: str) -> list[date]:
+    """The dates of a batch: a short list, one value for each day."""
+    days = with_partition_date(batch, time_col).select(PARTITION_COLUMN).distinct().collect()
+    return [r[0] for r in days if r[0] is not None]
+
+
 def read_touched(spark: SparkSession, path: str, batch: DataFrame, time_col: str) -> DataFrame:
     """The stored partitions that ``batch`` touches.
 
-    The touched dates are a short list (one value per day in the batch), so
-    they are fetched and applied as a literal partition filter: the scan then
-    lists and reads only those date folders.
+    The dates are a literal partition filter, so the scan lists and reads only
+    those date folders.
+    """
+    return spark.read.parquet(path).where(F.col(PARTITION_COLUMN).isin(touched_dates(batch, time_col)))
+
+
+def upsert_over(
+    stored: DataFrame,
+    path: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    time_col: str,
+    batch_order: Sequence[Column | str] = (),
+    sort: Sequence[str] = (),
+) -> DataFrame:
+    """Merge ``batch`` into ``stored``, writing only the touched dates to ``path``.
+
+    Returns the whole table: the dates just written, and all others as ``stored``
+    has them.  ``stored`` holds each key once.
     """
-    dates = [r[0] for r in with_partition_date(batch, time_col).select(PARTITION_COLUMN).distinct().collect()]
-    return spark.read.parquet(path).where(F.col(PARTITION_COLUMN).isin(dates))
+    dates = touched_dates(batch, time_col)
+    if not dates:
+        return stored.select(*columns)
+    touched = F.to_date(F.col(time_col)).isin(dates)
+    merged = merge_last_write(stored.where(touched), batch.where(F.col(time_col).isNotNull()), keys, columns, batch_order)
+    write_table(merged, path, time_col, sort)
+    return read_table(stored.sparkSession, path, columns).unionByName(stored.where(~touched).select(*columns))
 
 
 def append_table(df: DataFrame, path: str, time_col: str) -> None:

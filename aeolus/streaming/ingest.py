@@ -10,8 +10,9 @@ Each micro-batch runs in ``foreachBatch``:
    and the merge keeps the greatest order per key, so the result does not
    depend on micro-batch boundaries or on arrival order, and replaying a
    batch changes nothing;
-3. the newest feature row of every touched location is recomputed from the
-   stored series and upserted into the feature table.
+3. the newest feature row of every series (location and source) that an accepted
+   envelope names is recomputed from the stored rows and upserted into the
+   feature table whenever rows of the location change.
 
 No watermark is used: late envelopes are revisions that must still land.
 An exception fails the batch, and the restarted query replays it from the
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeolus import storage
-from aeolus.constants import MEASURES, TRUTH_SOURCE
+from aeolus.constants import MEASURES
 from aeolus.operators import features
 from aeolus.operators.latest import latest_by
 from aeolus.sources import stream_codec
@@ -35,6 +36,7 @@ from aeolus.sources import stream_codec
 OBS_KEY = ("time", "location_id", "source")
 OBS_COLUMNS = ("time", "location_id", "source", *MEASURES)
 ORDER_COLUMN = "write_order"
+FEATURE_KEY = ("time", "location_id", "source")
 
 
 @dataclass
@@ -85,22 +87,37 @@ def process_batch(spark: SparkSession, decoded: DataFrame, batch_id: int, paths:
         )
         rejected.write.mode("overwrite").parquet(f"{paths.dead_letter}/batch_id={batch_id}")
         rows = ordered_rows(decoded)
-        oldest = rows.agg(F.min(F.unix_seconds("time"))).first()[0]
-        if oldest is None:
-            # Nothing accepted in this batch: only the dead letters are written.
-            return
-        stored = merge_ordered(spark, paths.observations, rows, f"{paths.staging}/{batch_id}")
-        touched = rows.select("location_id").distinct()
-        since = F.timestamp_seconds(F.lit(oldest - 2 * 86400))
-        newest = features.newest_feature_rows_for(stored.select(*OBS_COLUMNS), touched, since, TRUTH_SOURCE)
+        written = F.struct("ingested_at", "partition", "offset").alias("written")
+        named = decoded.where("accepted").select("location_id", F.col("e.source").alias("source"), written)
+        named.write.mode("overwrite").parquet(f"{_named(paths)}/batch_id={batch_id}")
+        if not rows.isEmpty():
+            merge_ordered(spark, paths.observations, rows, f"{paths.staging}/{batch_id}")
+        # An envelope may also carry rows of locations that only earlier envelopes named.
+        changed = named.select("location_id").union(rows.select("location_id")).distinct()
+        series = spark.read.schema(named.schema).parquet(_named(paths)).join(changed, "location_id", "left_semi")
+        newest = features.newest_feature_rows_by_source(read_observations(spark, paths.observations), series)
         storage.upsert_table(
-            spark, paths.features, newest, ["time", "location_id"], ["time", "location_id", *features.FEATURE_COLUMNS], "time",
+            spark, paths.features, newest, FEATURE_KEY, [*FEATURE_KEY, *features.FEATURE_COLUMNS], "time",
             staging_root=f"{paths.staging}/features-{batch_id}",
         )
     finally:
         decoded.unpersist()
 
 
+def _named(paths: IngestPaths) -> str:
+    return f"{paths.features}_series"
+
+
+def newest_features(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The newest stored feature row of each location.
+
+    Of two sources with a row for that time, the one counts whose envelope was written last.
+    """
+    last = spark.read.parquet(_named(paths)).groupBy("location_id", "source").agg(F.max("written").alias("written"))
+    rows = storage.read_table(spark, paths.features, [*FEATURE_KEY, *features.FEATURE_COLUMNS]).join(last, ["location_id", "source"])
+    return latest_by(rows, ["location_id"], ["time", "written"], ["time", *features.FEATURE_COLUMNS])
+
+
 def start_stream_ingest(
     spark: SparkSession,
     records: DataFrame,

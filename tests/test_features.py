@@ -44,10 +44,9 @@ def test_latest_only_matches_full_series(spark):
     assert newest == full
 
 
-def test_newest_rows_from_recent_slice_equal_full_series(spark, sf001):
+def test_newest_rows_by_source_equal_those_of_each_source(spark, sf001):
     obs = spark.read.parquet(f"{sf001}/observations.parquet")
-    touched = obs.select("location_id").distinct()
-    full = sorted(map(tuple, features.feature_rows(obs).collect()), key=repr)
-    for since in ("2025-03-22 20:00:00", "2025-03-20 00:00:00", "2025-03-01 00:00:00"):
-        bounded = features.newest_feature_rows_for(obs, touched, F.to_timestamp(F.lit(since)))
-        assert sorted(map(tuple, bounded.collect()), key=repr) == full
+    found = features.newest_feature_rows_by_source(obs, obs)
+    for source in ("hourly_feed", "current_feed"):
+        one = features.feature_rows(obs, source).collect()
+        assert one and sorted(map(tuple, found.where(F.col("source") == source).drop("source").collect()), key=repr) == sorted(map(tuple, one), key=repr)
