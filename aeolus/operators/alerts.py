@@ -206,13 +206,14 @@ def alert_rows(firings: DataFrame) -> DataFrame:
     )
 
 
-def alert_events(alerts: DataFrame) -> DataFrame:
+def alert_events(alerts: DataFrame, *more: str) -> DataFrame:
     """The ten-field alert event per alert, keyed by location, as JSON text
-    (ISO-8601 UTC times, NULL fields written)."""
+    (ISO-8601 UTC times, NULL fields written), with the columns ``more`` as well."""
     iso = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
     body = F.struct(
         F.col("id").alias("alert_id"), "rule_id", "location_id", "severity", "metric", "value", "threshold", "message",
         F.date_format("triggered_at", iso).alias("triggered_at"), F.date_format("observation_time", iso).alias("observation_time"),
+        *more,
     )
     return alerts.select(
         F.col("location_id").alias("key"), F.col("id").alias("alert_id"), "rule_id", "location_id", "triggered_at",

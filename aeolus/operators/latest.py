@@ -114,12 +114,6 @@ def latest_observation(observations: DataFrame, source: str = TRUTH_SOURCE) -> D
     return latest_by(obs, ["location_id"], ["time"], ["time", *MEASURES])
 
 
-def latest_row(df: DataFrame, key: str = "location_id", order: str = "time") -> DataFrame:
-    """Newest row per ``key`` with all columns, ``key`` first."""
-    cols = [c for c in df.columns if c != key]
-    return latest_by(df, [key], [order], cols)
-
-
 def top_n_per_group(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows per group by ``order``, numbered from 1.
 

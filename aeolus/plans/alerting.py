@@ -14,8 +14,6 @@ from aeolus.session import cut_lineage, new_workspace
 from aeolus.sources import stream_codec
 from aeolus.tables import Tables
 
-log = logging.getLogger(__name__)
-
 MATCH_KEEP = ("topic", "partition", "offset", "location_id", "ingested_at", "time")
 
 
@@ -67,16 +65,21 @@ def deliver(
     alerts_df.write.mode("append").parquet(f"{workspace}/alerts")
     events.select("key", "value").write.mode("append").parquet(f"{workspace}/alert_topic")
     if notifier is not None:
+        notify(events, notifier)
+    return events
 
-        def send(rows):
-            for r in rows:
-                try:
-                    notifier(r.asDict())
-                except Exception as exc:
-                    logging.getLogger(__name__).warning("notifier failed for %s: %s", r["alert_id"], exc)
 
-        events.foreachPartition(send)
-    return events
+def notify(events: DataFrame, notifier: Callable[[dict], None]) -> None:
+    """Call ``notifier`` for every event; its failures are logged and never fail the job."""
+
+    def send(rows):
+        for r in rows:
+            try:
+                notifier(r.asDict())
+            except Exception as exc:
+                logging.getLogger(__name__).warning("notifier failed for %s: %s", r["alert_id"], exc)
+
+    events.foreachPartition(send)
 
 
 def alert_fanout(spark: SparkSession, root: str, notifier: Callable[[dict], None] | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def point_model_cycle(spark: SparkSession, root: str) -> DataFrame:
     rows = cut_lineage(payloads.point_model_forecasts(t.payload_archive))
     history.store_forecasts(f"{ws}/nwp_forecasts", rows, t.nwp_forecasts)
     preds = predictions.raw_predictions(rows).select(*predictions.PREDICTION_COLUMNS)
-    history.append_predictions(spark, f"{ws}/predictions", preds)
+    history.append_by_model(spark, f"{ws}/predictions", preds)
     return preds
 
 
@@ -79,7 +79,7 @@ def grid_predictions(spark: SparkSession, root: str, now: datetime = DEFAULT_AS_
     t = Tables(spark, root)
     requests = spark.range(1).select(ts(now).alias("request_time"))
     scored = cut_lineage(_with_corrections(t, resolved_grid_forecasts(spark, t, requests), now))
-    history.append_predictions(spark, f"{new_workspace(spark, 'grid_predictions')}/predictions", scored)
+    history.append_by_model(spark, f"{new_workspace(spark, 'grid_predictions')}/predictions", scored)
     return scored
 
 
@@ -97,7 +97,7 @@ def grid_cycle(spark: SparkSession, root: str, request_time: datetime = DEFAULT_
     scored = _with_corrections(t, rows, request_time)
     known = scored.join(t.correction_models.select("location_id").distinct(), "location_id", "left_semi")
     appended = scored.where(F.col("model_version") != GRID_CORRECTED).unionByName(known.where(F.col("model_version") == GRID_CORRECTED))
-    history.append_predictions(spark, f"{ws}/predictions", appended)
+    history.append_by_model(spark, f"{ws}/predictions", appended)
     return rows
 
 
@@ -114,11 +114,11 @@ def forecast_refresh(spark: SparkSession, root: str, now: datetime = DEFAULT_AS_
     rows = cut_lineage(resolved_grid_forecasts(spark, t, spark.range(1).select(ts(now).alias("request_time"))))
     history.store_forecasts(f"{ws}/nwp_forecasts", rows.withColumn("fetched_at", ts(now)), t.nwp_forecasts)
     scored = cut_lineage(_with_corrections(t, rows, now).select(*predictions.PREDICTION_COLUMNS))
-    history.append_predictions(spark, f"{ws}/predictions", scored, t.predictions)
+    history.append_by_model(spark, f"{ws}/predictions", scored, t.predictions)
     known = t.predictions.select(*predictions.PREDICTION_COLUMNS).unionByName(scored)
     stacked = ensemble.apply_ensemble(future_members(known, now), ensemble_models.current_models(t.ensemble_models), now)
     stacked = cut_lineage(stacked.select(*predictions.PREDICTION_COLUMNS))
-    history.append_predictions(spark, f"{ws}/predictions", stacked, t.predictions)
+    history.append_by_model(spark, f"{ws}/predictions", stacked, t.predictions)
     return serving.best_forecast(known.unionByName(stacked), t.model_champions)
 
 

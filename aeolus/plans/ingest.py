@@ -116,7 +116,7 @@ def ingest_cycle(
     storage.write_table(features.newest_feature_rows_by_source(stored, batch), f"{ws}/features", "time", ["location_id", "source", "time"])
 
     baseline = payloads.baseline_predictions(in_cycle.where(F.col("source") == FORECAST_SOURCE))
-    history.append_predictions(spark, f"{ws}/predictions", baseline)
+    history.append_by_model(spark, f"{ws}/predictions", baseline)
     serving.row_counts(observations=batch, predictions=baseline).write.parquet(f"{ws}/row_counts")
     return stored
 

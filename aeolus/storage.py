@@ -16,6 +16,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from aeolus.operators.upsert import merge_last_write
 
@@ -59,8 +60,9 @@ def write_table(df: DataFrame, path: str, time_col: str, sort: Sequence[str] = (
     )
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_table(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """The table at ``path``. One that has no rows yet can be read with its schema only."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).select(*columns)
 
 
 def upsert_table(
@@ -80,16 +82,15 @@ def upsert_table(
     """
     batch = batch.where(F.col(time_col).isNotNull())
     if table_exists(spark, path):
-        existing = read_touched(spark, path, batch, time_col).select(*columns)
+        existing = read_touched(spark, path, batch, time_col, batch.select(*columns).schema).select(*columns)
     else:
         existing = spark.createDataFrame([], batch.select(*columns).schema)
     merged = merge_last_write(existing, batch, keys, columns, batch_order)
     staging = f"{staging_root or path + '_staging'}/{uuid.uuid4().hex}"
     with_partition_date(merged, time_col).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
-    staged = spark.read.parquet(staging).select(*columns)
-    write_table(staged, path, time_col, sort)
+    write_table(read_table(spark, staging, columns, merged.schema), path, time_col, sort)
     remove_own_folder(spark, staging)
-    return read_table(spark, path, columns)
+    return read_table(spark, path, columns, merged.schema)
 
 
 def touched_dates(batch: DataFrame, time_col: str) -> list[date]:
@@ -98,13 +99,14 @@ def touched_dates(batch: DataFrame, time_col: str) -> list[date]:
     return [r[0] for r in days if r[0] is not None]
 
 
-def read_touched(spark: SparkSession, path: str, batch: DataFrame, time_col: str) -> DataFrame:
+def read_touched(spark: SparkSession, path: str, batch: DataFrame, time_col: str, schema: StructType) -> DataFrame:
     """The stored partitions that ``batch`` touches.
 
     The dates are a literal partition filter, so the scan lists and reads only
     those date folders.
     """
-    return spark.read.parquet(path).where(F.col(PARTITION_COLUMN).isin(touched_dates(batch, time_col)))
+    stored = spark.read.schema(StructType([*schema, StructField(PARTITION_COLUMN, DateType())])).parquet(path)
+    return stored.where(F.col(PARTITION_COLUMN).isin(touched_dates(batch, time_col)))
 
 
 def upsert_over(

@@ -37,6 +37,8 @@ OBS_KEY = ("time", "location_id", "source")
 OBS_COLUMNS = ("time", "location_id", "source", *MEASURES)
 ORDER_COLUMN = "write_order"
 FEATURE_KEY = ("time", "location_id", "source")
+NAMED_SCHEMA = "location_id string, source string, written struct<ingested_at: timestamp, partition: int, offset: bigint>"
+FEATURE_SCHEMA = "time timestamp, location_id string, source string, " + ", ".join(f"{c} double" for c in features.FEATURE_COLUMNS)
 
 
 @dataclass
@@ -70,7 +72,7 @@ def seed_observations(observations: DataFrame, path: str) -> None:
 def merge_ordered(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> DataFrame:
     """Merge rows into the ordered observations table, touched partitions only."""
     cols = [*OBS_COLUMNS, ORDER_COLUMN]
-    existing = storage.read_touched(spark, path, batch, "time").select(*cols)
+    existing = storage.read_touched(spark, path, batch, "time", batch.select(*cols).schema)
     payload = [c for c in cols if c not in OBS_KEY]
     merged = latest_by(existing.unionByName(batch.select(*cols)), OBS_KEY, [ORDER_COLUMN], payload).select(*cols)
     storage.write_table(merged, staging, "time")
@@ -94,7 +96,7 @@ def process_batch(spark: SparkSession, decoded: DataFrame, batch_id: int, paths:
             merge_ordered(spark, paths.observations, rows, f"{paths.staging}/{batch_id}")
         # An envelope may also carry rows of locations that only earlier envelopes named.
         changed = named.select("location_id").union(rows.select("location_id")).distinct()
-        series = spark.read.schema(named.schema).parquet(_named(paths)).join(changed, "location_id", "left_semi")
+        series = spark.read.schema(NAMED_SCHEMA).parquet(_named(paths)).join(changed, "location_id", "left_semi")
         newest = features.newest_feature_rows_by_source(read_observations(spark, paths.observations), series)
         storage.upsert_table(
             spark, paths.features, newest, FEATURE_KEY, [*FEATURE_KEY, *features.FEATURE_COLUMNS], "time",
@@ -113,8 +115,8 @@ def newest_features(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
     Of two sources with a row for that time, the one counts whose envelope was written last.
     """
-    last = spark.read.parquet(_named(paths)).groupBy("location_id", "source").agg(F.max("written").alias("written"))
-    rows = storage.read_table(spark, paths.features, [*FEATURE_KEY, *features.FEATURE_COLUMNS]).join(last, ["location_id", "source"])
+    last = spark.read.schema(NAMED_SCHEMA).parquet(_named(paths)).groupBy("location_id", "source").agg(F.max("written").alias("written"))
+    rows = spark.read.schema(FEATURE_SCHEMA).parquet(paths.features).join(last, ["location_id", "source"])
     return latest_by(rows, ["location_id"], ["time", "written"], ["time", *features.FEATURE_COLUMNS])
 
 

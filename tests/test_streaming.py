@@ -1,15 +1,17 @@
 """Streaming jobs equal their batch results across micro-batches and restarts."""
 
+import json
 import shutil
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from aeolus.operators import features
 from aeolus.plans import alerting, streams
 from aeolus.sources import stream_codec
 from aeolus.streaming import alerts as alert_stream
 from aeolus.streaming import ingest as ingest_stream
-from aeolus.streaming.sources import parquet_records
+from aeolus.streaming.sources import RECORD_SCHEMA, parquet_records
 
 MEASURES = ["temperature_c", "precipitation_mm", "wind_speed_ms", "wind_direction_deg", "humidity_pct", "pressure_hpa", "cloud_cover_pct"]
 
@@ -75,16 +77,73 @@ def test_stream_alerts_equal_batch_after_restart(spark, sf001, tmp_path):
     ws = str(tmp_path / "ws")
     paths = alert_stream.AlertPaths(f"{ws}/alerts", f"{ws}/topic", f"{ws}/cp")
     t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("locations", "alert_rules", "alert_history", "observation_stream")}
-    split_topic(spark, sf001, land, [0, 1])
     for parts in ([0, 1], [2, 3]):
         split_topic(spark, sf001, land, parts)
         recs = parquet_records(spark, land + "/*", max_files_per_trigger=1)
         alert_stream.start_stream_alerts(spark, recs, t["locations"], t["alert_rules"], t["alert_history"], paths).awaitTermination()
-    got = {(r.location_id, r.rule_id, r.triggered_at) for r in spark.read.parquet(paths.alerts).collect()}
     batch = alerting.stream_firings(t["observation_stream"], t["locations"], t["alert_rules"], t["alert_history"])
-    exp = {(r.location_id, r.rule_id, r.triggered_at) for r in batch.collect()}
-    assert got == exp
-    assert spark.read.parquet(paths.topic).count() == len(got)
+    assert sorted(alert_stream.read_alerts(spark, paths).collect()) == sorted(batch.collect())
+
+
+def test_late_envelopes_change_alerts_to_those_of_one_batch(spark, tmp_path):
+    """Minutes of matches in the order they arrive; 50 comes late and 20 very late."""
+    arrivals = [[0, 60], [90, 50, 125], [600], [20, 0]]
+    location = spark.createDataFrame([("here",)], "location_id string")
+    rule = spark.createDataFrame([("hot", "temperature_c", "gt", 30.0, None, "Hot")], "rule_id string, metric string, operator string, threshold double, severity string, message string")
+    none = spark.createDataFrame([], "location_id string, rule_id string, triggered_at timestamp")
+    paths = alert_stream.AlertPaths(*[str(tmp_path / n) for n in ("alerts", "topic", "checkpoint")])
+    offset = 0
+    for minutes in arrivals:
+        records = []
+        for m in minutes:
+            at = f"2025-03-10T{m // 60:02}:{m % 60:02}:00Z"
+            value = {"event_id": str(offset), "location_id": "here", "source": "hourly_feed", "ingested_at": at,
+                     "observations": [{"time": at, "location_id": "here", "source": "hourly_feed", "temperature_c": 31 + offset}]}
+            records.append(("here", json.dumps(value), "t", 0, offset, None))
+            offset += 1
+        spark.createDataFrame(records, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "land"))
+        alert_stream.start_stream_alerts(spark, parquet_records(spark, str(tmp_path / "land")), location, rule, none, paths).awaitTermination()
+    got = alert_stream.read_alerts(spark, paths).collect()
+    batch = alerting.stream_firings(spark.read.parquet(str(tmp_path / "land")), location, rule, none).collect()
+    assert sorted(got) == sorted(batch)
+    assert sorted(r.triggered_at.hour * 60 + r.triggered_at.minute for r in got) == [0, 50, 90, 125, 600]
+    events = [json.loads(r.value) for r in spark.read.parquet(paths.topic).collect()]
+    assert [e["triggered_at"][11:16] for e in events if not e["raised"]] == ["01:00"]
+
+
+def test_dead_letters_name_everything_that_is_wrong(spark):
+    """Envelopes made up for the test."""
+    good = {"event_id": "e", "location_id": "here", "source": "s", "ingested_at": "2025-03-10T00:00:00Z", "observations": []}
+    row = {"time": "2025-03-10T00:00", "location_id": "here", "source": "s"}
+    cases = {
+        json.dumps(good): None,
+        json.dumps(good)[:-5]: ["malformed"],
+        "[1]": ["malformed"],
+        json.dumps(good | {"event_id": None}): ["bad_envelope"],
+        json.dumps(good | {"observations": 5}): ["bad_envelope"],
+        json.dumps(good | {"location_id": "there", "ingested_at": "soon"}): ["bad_envelope", "unknown_location"],
+        json.dumps(good | {"observations": [row | {"temperature_c": float("nan")}, row | {"wind_speed_ms": -1, "time": None}]}): ["bad_observation", "negative_wind", "temperature_range"],
+    }
+    records = spark.createDataFrame([("k", value, "t", 0, i, None) for i, value in enumerate(cases)], RECORD_SCHEMA)
+    here = spark.createDataFrame([("here",)], "location_id string")
+    found = {r.value: r.reasons for r in stream_codec.dead_letters(records, here).collect()}
+    assert found == {value: reasons for value, reasons in cases.items() if reasons}
+    rejected = stream_codec.decode_batches(records, here).where("NOT accepted")
+    assert {r.value for r in rejected.collect()} == set(found)
+
+
+def test_the_dead_letter_table_holds_all_rejected_envelopes(spark, sf001):
+    topic, locations = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("observation_stream", "locations"))
+    rejected = stream_codec.decode_batches(topic, locations).where("NOT accepted").select("partition", "offset")
+    assert sorted(streams.stream_dead_letter(spark, sf001).select("partition", "offset").collect()) == sorted(rejected.collect()) != []
+
+
+def test_features_after_the_stream_are_those_of_the_final_table(spark, sf001):
+    found = streams.feature_table_after_stream(spark, sf001).collect()
+    final = streams.stream_ingest(spark, sf001)
+    series = final.select("location_id", "source").distinct()
+    rows = features.newest_feature_rows_by_source(final, series).toPandas().sort_values("time").drop_duplicates("location_id", keep="last")
+    assert {r.location_id: r.time for r in found} == {r.location_id: r.time.to_pydatetime() for r in rows.itertuples()}
 
 
 def test_a_topic_in_one_file_and_in_many_is_read_alike(spark, sf0001, tmp_path):

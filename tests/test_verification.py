@@ -1,6 +1,7 @@
 from datetime import datetime, timezone
 
 import pytest
+from made_up_tables import OBSERVATIONS, PREDICTIONS, at, observation, prediction
 from oracle_check import assert_same
 
 from aeolus.operators import verification
@@ -67,3 +68,20 @@ def test_champion_needs_coverage_and_count(spark):
     coverage = spark.createDataFrame([("L", "A", 6), ("L", "B", 48), ("L", "C", 24)], "location_id string, model_version string, max_horizon int")
     out = {r.variable: r.model_version for r in verification.select_champions(scores, coverage).collect()}
     assert out == {"temperature_c": "C", "wind_speed_ms": "C", "precipitation_mm": "C"}
+
+
+def test_backtest_scores_the_day_after_with_what_was_known(spark):
+    """Model ``a`` is better until the origin and worse on the next day."""
+    runs = [prediction(at(16), h, m, before if h <= 24 else after) for h in range(1, 49) for m, before, after in (("a", 1.0, 3.0), ("gmx_raw", 2.0, 2.0))]
+    unknown = [prediction(at(17, 1), h, "a", 0.0) for h in range(1, 24)]
+    seen = [observation(at(16, h), 0.0 if h != 30 else None) for h in range(1, 49)]
+    frames = spark.createDataFrame(runs + unknown, PREDICTIONS), spark.createDataFrame(seen, OBSERVATIONS)
+    found = verification.champion_backtest(*frames, [at(17)]).collect()
+    assert [tuple(r)[1:] for r in found] == [("here", "temperature_c", "a", 23, 3.0, 2.0)]
+
+
+def test_skill_compares_with_the_last_value_seen(spark):
+    made = [prediction(at(10, 2), 1, "a", 5.0), prediction(at(10, 2), 2, "a", 7.0), prediction(at(10, 2), -1, "a", 0.0)]
+    seen = [observation(at(10), 4.0), observation(at(10, 1), float("nan")), observation(at(10, 3), 6.0), observation(at(10, 4), None)]
+    found = verification.lead_time_skill(spark.createDataFrame(made, PREDICTIONS), spark.createDataFrame(seen, OBSERVATIONS)).collect()
+    assert [tuple(r) for r in found] == [("a", "temperature_c", 1, 1, 1.0, -1.0, 2.0, 0.5)]
