@@ -72,7 +72,7 @@ def seed_observations(observations: DataFrame, path: str) -> None:
 def merge_ordered(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> DataFrame:
     """Merge rows into the ordered observations table, touched partitions only."""
     cols = [*OBS_COLUMNS, ORDER_COLUMN]
-    existing = storage.read_touched(spark, path, batch, "time", batch.select(*cols).schema)
+    existing = storage.read_touched(spark, path, batch, "time", batch.select(*cols).schema).select(*cols)
     payload = [c for c in cols if c not in OBS_KEY]
     merged = latest_by(existing.unionByName(batch.select(*cols)), OBS_KEY, [ORDER_COLUMN], payload).select(*cols)
     storage.write_table(merged, staging, "time")
