@@ -9,7 +9,8 @@ Equal windows own equal anchors at the same place, so
 2. neighbouring windows with one anchor form a range, and ranges that are equal as
    a whole are repeated as a whole;
 3. only ranges that share an anchor but differ, at the edges of repeated passages,
-   are compared unit by unit, each different range once.
+   are compared unit by unit, each different range once. Ranges around an anchor
+   that very many texts share are first parted by more of their content.
 
 The comparison of step 3 is left to the caller.
 """
@@ -17,6 +18,7 @@ The comparison of step 3 is left to the caller.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,7 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.append(np.uint64(1), np.full(_SLICE * 2, np.uint64(_BASE))))
 _INVERSES = np.cumprod(np.append(np.uint64(1), np.full(_SLICE * 2, np.uint64(pow(_BASE, -1, 1 << 64)))))
 SIGNS = np.random.default_rng(3).integers(1, 1 << 63, 256).astype(np.uint64)
-#: Ranges that one task compares at a time, on average.
+#: Ranges that one task compares at a time, on average, and at most around one anchor.
 RANGES_A_TASK = 20_000
 
 
@@ -124,6 +126,54 @@ def _identity(key: str, text: str) -> tuple[Column, Column]:
     return F.xxhash64(key, text), F.hash(text)
 
 
+def _cuts(ranges: DataFrame, size: int, width: int) -> DataFrame:
+    """Cut ranges where the distance of their windows from the anchor is a multiple of ``width``.
+
+    All windows of a cut hold its core, the units between the last window's start and the
+    first one's end. With the core in ``anchor``, equal windows still have equal anchors.
+    """
+    col = F.col
+    least = col("lead") - col("count") + 1
+    cut = ranges.withColumn("cell", F.explode(F.sequence(F.floor(least / width).cast("int"), F.floor(col("lead") / width).cast("int"))))
+    cut = cut.withColumn("far", F.least("lead", (col("cell") + 1) * width - 1)).withColumn("n", col("far") - F.greatest(least, col("cell") * width) + 1)
+    unit = (F.length("content") / (col("count") + size - 1)).cast("int")
+    cut = cut.withColumns({"unit": unit, "content": col("content").substr((col("lead") - col("far")) * unit + 1, (col("n") + size - 1) * unit)})
+    core = col("content").substr((col("far") - col("cell") * width) * col("unit") + 1, (size - width + 1) * col("unit"))
+    return cut.select(
+        F.xxhash64("anchor", "cell", core).alias("anchor"),
+        F.xxhash64("far", "n", "content").alias("range"),
+        "copies",
+        "doc",
+        "mark",
+        (col("start") + col("lead") - col("far")).alias("start"),
+        col("n").alias("count"),
+        col("far").alias("lead"),
+        "content",
+    )
+
+
+def _part_common(ranges: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Part ranges until no anchor has more than ``RANGES_A_TASK`` different ones.
+
+    Narrower cuts have longer cores, and the core of a single window is the window, so
+    any group comes apart. Returns the ranges left to compare, and ``(doc, mark, start,
+    end)`` of those found equal as a whole on the way.
+    """
+    left, width, mixed, equal = ranges, size, [], []
+    while True:
+        width = -(-width // 2)
+        cuts = cut_lineage(_cuts(left, size, width))
+        kinds = cut_lineage(cuts.groupBy("anchor", "range").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc", "mark", "start")).alias("first")))
+        known = cuts.drop("copies").join(kinds, ["anchor", "range"])
+        equal.append(known.where("copies > 1").select("doc", "mark", "start", (F.col("start") + F.col("count") - 1 + size).alias("end")))
+        sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        different = known.where(F.struct("doc", "mark", "start") == F.col("first")).join(sizes, "anchor").select(*ranges.columns, "kinds")
+        mixed.append(different.where(F.col("kinds") <= RANGES_A_TASK).drop("kinds"))
+        if sizes.where(F.col("kinds") > RANGES_A_TASK).isEmpty():
+            return reduce(DataFrame.union, mixed), reduce(DataFrame.union, equal)
+        left = different.where(F.col("kinds") > RANGES_A_TASK).drop("kinds")
+
+
 def with_repeats(
     docs: DataFrame,
     key: str,
@@ -153,9 +203,10 @@ def with_repeats(
     found = cut_lineage(ranges.join(common, "anchor"))
     place = ["anchor", "copies", "start", "count", "lead"]
     kinds = cut_lineage(found.groupBy("anchor", "range").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "start", "count", "lead")).alias("at")))
-    mixed = kinds.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    unsettled = cut_lineage(kinds.join(mixed, "anchor").select("anchor", "copies", "at.*"))
-    tasks = unsettled.count() // RANGES_A_TASK + 1
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    unsettled = cut_lineage(kinds.join(mixed, "anchor").select("anchor", "copies", "at.*", "kinds"))
+    total, most = unsettled.agg(F.count("*"), F.max("kinds")).first()
+    tasks = total // RANGES_A_TASK + 1
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,12 +217,18 @@ def with_repeats(
                     rows.append((*(p[c] for c in place), doc, mark, values[p["start"] : p["start"] + p["count"] + size - 1].tobytes()))
             yield pd.DataFrame(rows, columns=[*place, "doc", "mark", "content"])
 
-    wanted = unsettled.groupBy("doc", "mark").agg(F.collect_list(F.struct(*place)).alias("places"))
-    content = wanted.join(texts, ["doc", "mark"]).mapInPandas(read, "anchor long, copies long, start int, count int, lead int, doc long, mark int, content binary")
-    edges = compare(content.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)).cast("int")))
+    def content(part: DataFrame) -> DataFrame:
+        wanted = part.groupBy("doc", "mark").agg(F.collect_list(F.struct(*place)).alias("places"))
+        return wanted.join(texts, ["doc", "mark"]).mapInPandas(read, "anchor long, copies long, start int, count int, lead int, doc long, mark int, content binary")
+
     copied = kinds.where("copies > 1").select("anchor", "range")
-    whole = found.join(copied, ["anchor", "range"]).select("doc", "mark", "start", (F.col("start") + F.col("count") - 1 + size).alias("end"))
-    covered = whole.union(edges.select("doc", "mark", "start", "end"))
+    covered = found.join(copied, ["anchor", "range"]).select("doc", "mark", "start", (F.col("start") + F.col("count") - 1 + size).alias("end"))
+    different = content(unsettled.where(F.col("kinds") <= RANGES_A_TASK))
+    if (most or 0) > RANGES_A_TASK:
+        parted, equal = _part_common(content(unsettled.where(F.col("kinds") > RANGES_A_TASK)), size)
+        different, covered = different.unionByName(parted), covered.union(equal)
+    edges = compare(different.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)).cast("int")))
+    covered = covered.union(edges.select("doc", "mark", "start", "end"))
     packed = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
     covered = cut_lineage(covered.groupBy(F.col("doc").alias("_repeats_doc"), F.col("mark").alias("_repeats_mark")).agg(F.collect_list(packed).alias(name)))
     return docs.join(covered, (doc == F.col("_repeats_doc")) & (mark == F.col("_repeats_mark")), "left").drop("_repeats_doc", "_repeats_mark")

@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from made_up_texts import corpus
+from made_up_texts import ODD_TEXTS, corpus
 
+from aeolus.llm import repeats
 from aeolus.llm.repeats import spans
 from aeolus.llm.substring_dedup import remaining_words, repeated_words
 from aeolus.llm.suffix_dedup import front_code, merge_runs, remaining_bytes, repeated_bytes, shared_prefix
@@ -39,6 +40,19 @@ def test_repeated_words_match_brute_force(make_docs, size):
     assert [remaining_words(r.text, r.repeats)[2] for r in found] == expected
 
 
+@pytest.mark.parametrize("most", [1, 12])
+def test_ranges_around_common_anchors_are_parted(make_docs, monkeypatch, most):
+    monkeypatch.setattr(repeats, "RANGES_A_TASK", most)
+    draw = random.Random(5)
+    passage, other = (draw.choices("abcdefgh", k=60) for _ in range(2))
+    texts = [" ".join([*draw.choices("xyz", k=k % 7), *passage, *other[: k % 5], *draw.choices("xyz", k=9)]) for k in range(40)] + [" ".join(passage)] * 2 + ODD_TEXTS
+    found = repeated_bytes(make_docs(texts), size=50).orderBy("doc_id").collect()
+    assert [remaining_bytes(r.text, r.repeats) for r in found] == [bytes(x) for x in without_repeats([(t or "").encode() for t in texts], 50)]
+    found = repeated_words(make_docs(texts), size=20).orderBy("doc_id").collect()
+    expected = [b" ".join(x).decode() for x in without_repeats([tuple((t or "").encode().split()) for t in texts], 20)]
+    assert [remaining_words(r.text, r.repeats)[2] for r in found] == expected
+
+
 def test_rows_that_repeat_are_removed_as_copies(make_docs):
     docs = make_docs(["one two three four five six"] * 2 + ["seven eight nine ten eleven"], [1, 1, 2])
     found = {(r.doc_id, remaining_words(r.text, r.repeats)[2]) for r in repeated_words(docs, size=4).collect()}
