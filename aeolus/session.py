@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,10 @@ SESSION_SETTINGS = {
 }
 
 
+# Folders that cut_lineage wrote inside the innermost temporary_tables block.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def build_session(master: str | None = None, app_name: str = "aeolus", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
@@ -58,6 +65,13 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/aeolus/{job}/{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet below the checkpoint folder and return a
     DataFrame that reads it back.
@@ -68,10 +82,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/aeolus/lineage/{uuid.uuid4().hex}"
+    written = _WRITTEN.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``cut_lineage`` writes inside the block once it ends.
+
+    Results are lazy and may read those tables, so save them inside the block. Tables
+    written before it, or by a stream's own thread, stay.
+    """
+    written: list[str] = []
+    token = _WRITTEN.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(token)
+        for path in written:
+            remove_own_folder(spark, path)
+
+
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` over every core of the cluster.
 

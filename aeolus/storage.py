@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from aeolus.operators.upsert import merge_last_write
+from aeolus.session import remove_own_folder
 
 PARTITION_COLUMN = "part_date"
 
@@ -34,13 +35,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _clustered(df: DataFrame, time_col: str, sort: Sequence[str]) -> DataFrame:
     """Range-partition by (date, sort columns) so each task writes a contiguous
     key range: few files per date, and a hot location or a busy day is split

@@ -31,6 +31,7 @@ from aeolus import storage
 from aeolus.constants import MEASURES
 from aeolus.operators import features
 from aeolus.operators.latest import latest_by
+from aeolus.session import remove_own_folder
 from aeolus.sources import stream_codec
 
 OBS_KEY = ("time", "location_id", "source")
@@ -77,7 +78,7 @@ def merge_ordered(spark: SparkSession, path: str, batch: DataFrame, staging: str
     merged = latest_by(existing.unionByName(batch.select(*cols)), OBS_KEY, [ORDER_COLUMN], payload).select(*cols)
     storage.write_table(merged, staging, "time")
     storage.write_table(spark.read.parquet(staging).select(*cols), path, "time", ["location_id", "source", "time"])
-    storage.remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
     return spark.read.parquet(path)
 
 
