@@ -70,7 +70,7 @@ def _forest(values: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             one = reached.pop()
-            near = np.bitwise_count(left ^ one) <= max_bits
+            near = np.bitwise_count((left ^ one).view(np.uint64)) <= max_bits
             yield from ((int(one), int(x)) for x in left[near])
             reached.extend(left[near])
             left = left[~near]

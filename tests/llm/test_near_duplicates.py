@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aeolus.llm.components import connected_components
 from aeolus.llm.embedding_dedup import near_duplicate_vectors
 from aeolus.llm.nearest_neighbours import nearest_neighbours
-from aeolus.llm.simhash import near_duplicate_groups, text_fingerprint
+from aeolus.llm.simhash import fingerprint_links, near_duplicate_groups, text_fingerprint
 
 
 def smallest_reachable(links: np.ndarray) -> list[int]:
@@ -43,6 +43,17 @@ def test_simhash_groups_match_brute_force(make_docs):
     assert [r.component_id for r in rows] == smallest_reachable(np.bitwise_count(prints[:, None] ^ prints) <= 2)
 
 
+def test_fingerprints_link_by_all_64_bits(spark):
+    # Made-up fingerprints: pairs that differ in the top bit and one other, and one pair that differs in the top three.
+    bases = [int(b) for b in np.random.default_rng(2).integers(0, 1 << 63, 64)]
+    pairs = [(b, b ^ 1 << 63 ^ 1 << bit) for bit, b in enumerate(bases[:63])]
+    far = (bases[63], bases[63] ^ 7 << 61)
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    prints = spark.createDataFrame([(signed(x),) for pair in [*pairs, far] for x in pair], "fp long")
+    found = {frozenset(edge) for edge in fingerprint_links(prints).collect()}
+    assert found == {frozenset(map(signed, pair)) for pair in pairs}
+
+
 def test_simhash_of_an_empty_table(make_docs):
     assert near_duplicate_groups(make_docs([])).count() == 0
 
