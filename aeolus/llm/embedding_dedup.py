@@ -4,7 +4,10 @@ In each pass a vector's key is a string of random hashes (the signs of random
 projections), and all vectors are put in lexicographic order of their keys. Similar
 vectors tend to share long key prefixes, so each vector is compared with a bounded
 window of neighbours in that order; pairs that reach the cosine threshold are
-united across passes. Inside the groups found, links are then counted exactly.
+united across passes. How far the keys around a vector differ tells how likely its
+window missed a similar one. Passes go on with the vectors for which that chance is
+still above a bound, until comparing these all with all is less work. Inside the
+groups found, links are then counted exactly.
 """
 
 from __future__ import annotations
@@ -21,9 +24,12 @@ from aeolus.llm.vectors import stack, usable
 from aeolus.session import cut_lineage
 
 MIN_COSINE = 0.9
+#: Passes of one round; the number of rounds follows from the data.
 PASSES = 24
 WINDOW = 128
-#: Vectors that one task compares at a time.
+#: The estimated chance of missing a pair at the cosine threshold stays below this.
+MAX_MISSED = 0.01
+#: Vectors that one task compares at a time. A pass counts as the work of comparing each vector with so many.
 BLOCK = 4096
 _HASHES = 63
 
@@ -48,11 +54,11 @@ def _ranked(keys: DataFrame) -> DataFrame:
     """Add ``rank``, the place of each row in the order of (pass, key, id)."""
     order = ["pass", "key", "id"]
     placed = keys.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
-    placed = cut_lineage(placed).select("id", "pass", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).alias("at"))
+    placed = cut_lineage(placed).select("id", "pass", "key", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).alias("at"))
     # One row for each partition of the sort, so small enough to send everywhere.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = placed.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    return placed.join(F.broadcast(parts), "part").select("id", "pass", (F.col("first") + F.col("at")).alias("rank"))
+    return placed.join(F.broadcast(parts), "part").select("id", "pass", "key", (F.col("first") + F.col("at")).alias("rank"))
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -74,16 +80,34 @@ def _unit(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True)), group["vector"].map(len).to_numpy()
 
 
-def window_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW, seed: int = 7) -> DataFrame:
-    """Links ``(src, dst)`` that connect all similar pairs met in any window.
+def _log_missed(keys: np.ndarray, window: int, min_cosine: float) -> np.ndarray:
+    """For each of the sorted keys, the log of the chance that a similar vector lies outside its window.
 
-    ``vectors`` has distinct ``id`` and ``vector``. Blocks of the sorted order carry
-    the last ``window`` rows of the block before them, so no neighbour is missed.
+    All keys that share one bit more with a key than those at the window's edges do
+    lie inside. Each bit of two vectors at ``min_cosine`` agrees with the same chance.
+    """
+    bits = np.zeros(len(keys), dtype=np.int64)
+    differ = keys[window:] ^ keys[:-window]
+    for k in (1, 2, 4, 8, 16, 32):
+        differ |= differ >> k
+    needed = _HASHES + 1 - np.bitwise_count(differ).astype(np.int64)
+    bits[window:] = needed
+    bits[:-window] = np.maximum(bits[:-window], needed)
+    met = np.where(bits > _HASHES, 0.0, (1 - np.arccos(min_cosine) / np.pi) ** bits)
+    return np.log(np.maximum(1 - met, 1e-300))
+
+
+def _window_links(vectors: DataFrame, min_cosine: float, passes: int, window: int, seed: int) -> DataFrame:
+    """``(src, dst, missed)``: links that connect all similar pairs met in any window.
+
+    Each vector also has rows whose ``missed`` add up to the log of its chance of a
+    miss in all passes. Blocks of the sorted order carry the last rows of the block
+    before them, so each vector has its whole window in one block.
     """
     rank = F.col("rank")
     inner = F.floor(rank / BLOCK)
-    blocks = F.when(rank % BLOCK >= BLOCK - window, F.array(inner, inner + 1)).otherwise(F.array(inner))
-    placed = _ranked(_projection_keys(vectors, passes, seed)).select("id", "pass", "rank", F.explode(blocks).alias("block"))
+    blocks = F.when(rank % BLOCK >= BLOCK - 2 * window, F.array(inner, inner + 1)).otherwise(F.array(inner))
+    placed = _ranked(_projection_keys(vectors, passes, seed)).select("id", "pass", "key", "rank", F.explode(blocks).alias("block"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("rank", ignore_index=True)
@@ -97,24 +121,74 @@ def window_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int
             left.append(a[apart])
             right.append(b[apart])
         root = _roots(len(group), np.concatenate(left), np.concatenate(right))
-        moved = np.flatnonzero(root != np.arange(len(group)))
         ids = group["id"].to_numpy()
-        return pd.DataFrame({"src": ids[moved], "dst": ids[root[moved]]})
-
-    return placed.join(vectors, "id").groupBy("pass", "block").applyInPandas(compare, "src long, dst long").distinct()
+        whole = (group["rank"] + window) // BLOCK == group["block"]
+        return pd.DataFrame({"src": ids, "dst": ids[root], "missed": np.where(whole, _log_missed(group["key"].to_numpy(), window, min_cosine), 0.0)})
 
+    return placed.join(vectors, "id").groupBy("pass", "block").applyInPandas(compare, "src long, dst long, missed double")
 
-def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
-    """``(id, links)``: for each of ``members`` (id, vector, copies, component) the copies of the vectors it links with.
 
-    A component is dealt over tiles of about ``BLOCK`` vectors, and each pair of
-    tiles is one task's work, so a very large component is shared among many.
-    """
+def _tile_pairs(members: DataFrame) -> DataFrame:
+    """Deal each component over tiles of about ``BLOCK`` vectors, once for each pair ``(low, high)`` of tiles."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
     dealt = members.join(sizes, "component").withColumn("tile", tile).withColumn("other", other)
-    dealt = dealt.select("id", "vector", "copies", "component", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    return dealt.select(*members.columns, "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+
+
+def _all_links(vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """Links ``(src, dst)`` that connect all similar pairs, each pair compared."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        low = (group["tile"] == group["low"]).to_numpy()
+        unit, width = _unit(group)
+        same = group["low"].iat[0] == group["high"].iat[0]
+        rows, columns = np.flatnonzero(low), np.flatnonzero(low if same else ~low)
+        left, right = [rows[:0]], [rows[:0]]
+        for k in range(0, len(rows), 512):
+            part = rows[k : k + 512]
+            a, b = np.nonzero((unit[part] @ unit[columns].T >= min_cosine) & (width[part][:, None] == width[columns]))
+            root = _roots(len(group), part[a], columns[b])
+            left.append(np.flatnonzero(root != np.arange(len(group))))
+            right.append(root[left[-1]])
+        ids = group["id"].to_numpy()
+        return pd.DataFrame({"src": ids[np.concatenate(left)], "dst": ids[np.concatenate(right)]})
+
+    dealt = _tile_pairs(vectors.select("id", "vector", F.lit(0).alias("component")))
+    return dealt.groupBy("low", "high").applyInPandas(compare, "src long, dst long")
+
+
+def similar_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW, seed: int = 7) -> DataFrame:
+    """Links ``(src, dst)`` that connect similar vectors, a pair being missed with a chance below ``MAX_MISSED``.
+
+    ``vectors`` has distinct ``id`` and ``vector``. A vector leaves once its own chance
+    of a miss is below the bound, as that covers its pairs with all others.
+    """
+    bound = float(np.log(MAX_MISSED))
+    rest, links, done = vectors.select("id", "vector", F.lit(0.0).alias("so_far")), None, 0
+    while True:
+        met = cut_lineage(_window_links(rest.select("id", "vector"), min_cosine, passes, window, seed + done))
+        found = met.where("src <> dst").select("src", "dst")
+        links = found if links is None else links.union(found)
+        done += passes
+        chances = met.groupBy(F.col("src").alias("id")).agg(F.sum("missed").alias("missed"))
+        rest = rest.join(chances, "id").select("id", "vector", (F.col("so_far") + F.col("missed")).alias("so_far"))
+        rest = cut_lineage(rest.where(F.col("so_far") > bound))
+        count, reached = rest.agg(F.count("*"), F.avg("so_far")).first()
+        if not count:
+            return links.distinct()
+        passes_left = max(passes, done * (bound / min(reached, -1e-12) - 1))
+        if count <= passes_left * BLOCK:
+            return links.union(_all_links(rest, min_cosine)).distinct()
+
+
+def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
+    """``(id, links)``: for each of ``members`` (id, vector, copies, component) the copies of the vectors it links with.
+
+    Each pair of tiles is one task's work, so a very large component is shared among many.
+    """
+    dealt = _tile_pairs(members.select("id", "vector", "copies", "component"))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         low = (group["tile"] == group["low"]).to_numpy()
@@ -147,7 +221,7 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
     rows = table.select(F.col(key).alias("own"), F.col(vector).alias("vector"))
     good = rows.where(usable(F.col("vector")))
     distinct = cut_lineage(good.groupBy("vector").agg(F.min("own").alias("id"), F.count("*").alias("copies")))
-    groups = connected_components(window_links(distinct.select("id", "vector"), min_cosine, passes, window))
+    groups = connected_components(similar_links(distinct.select("id", "vector"), min_cosine, passes, window))
     linked = cut_lineage(distinct.join(groups.withColumnRenamed("node", "id"), "id"))
     summary = distinct.join(linked.select("id", "component"), "id", "left").join(_count_links(linked, min_cosine), "id", "left")
     summary = summary.select("vector", F.coalesce("component", "id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))

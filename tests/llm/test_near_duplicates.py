@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from made_up_texts import corpus
@@ -86,6 +87,22 @@ def test_vector_groups_match_brute_force(vectors):
     assert not links[~good].any()
 
 
+def test_pairs_in_a_crowded_group_are_found(spark):
+    # Made-up vectors: 16,000 with mutual cosine near 0.7, of which 400 pairs lie near 0.91, and 4,000 spread evenly.
+    draw = np.random.default_rng(6)
+    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    own = unit(draw.standard_normal((16_000, 64)))
+    own[:400] = unit(0.7 * own[400:800] + np.sqrt(1 - 0.7**2) * own[:400])
+    crowd = np.sqrt(0.7) * unit(draw.standard_normal((1, 64))) + np.sqrt(0.3) * own
+    rows = unit(np.concatenate([crowd, draw.standard_normal((4_000, 64))]))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(rows)), "embedding": list(rows)}))
+    found = near_duplicate_vectors(table).toPandas().set_index("vec_id")["component_id"].sort_index().to_numpy()
+    pairs = [np.argwhere(np.triu(rows[k : k + 1000] @ rows.T >= 0.9, k + 1)) + [k, 0] for k in range(0, len(rows), 1000)]
+    left, right = np.concatenate(pairs).T
+    assert len(left) > 200
+    assert np.mean(found[left] == found[right]) >= 0.99
+
+
 def test_neighbours_match_brute_force(vectors):
     matrix, good = unit_vectors(vectors)
     found: dict[int, list] = {}
