@@ -36,9 +36,15 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    An id can be missing or stand for several texts, so a row is known by its id and a
+    hash of its text. Rows without an id come last; of rows equal in both, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    known = docs.withColumn("_row", row)
+    kept = near_duplicate_groups(known, "_row").where("_row = component_id").select("_row")
+    return known.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

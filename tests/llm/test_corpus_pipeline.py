@@ -18,3 +18,14 @@ def test_stages_keep_columns_and_only_drop_rows(spark, odd):
         before = docs.count()
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert pieces.select("doc_id").distinct().count() == before
+
+
+def test_near_duplicates_with_missing_and_shared_ids(spark, odd, make_docs):
+    # Made-up texts; only equal ones are near-duplicates.
+    one, two, three, four, five = ("alpha beta gamma", "red green blue", "north south east", "iron copper tin", "oak ash elm")
+    rows = [(None, one), (None, two), (7, three), (7, four), (7, four), (8, three), (None, four), (None, five), (None, five), (9, two), (None, None)]
+    docs = make_docs([text for _, text in rows], [i for i, _ in rows])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, odd)
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([(None, one), (9, two), (7, three), (7, four), (None, five), (None, None)], key=str)
