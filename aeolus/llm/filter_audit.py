@@ -2,25 +2,24 @@
 
 Documents stream through in micro-batches until all files are read. Which filters a
 text fails follows from the text alone, but for one: a copy fails if a document with a
-smaller id has the same text, and that one may come later. So keyed state remembers for
-each text the smallest id so far and what it was counted as. When a smaller id arrives,
+smaller id has the same text, and that one may come later. So the smallest id of each
+text so far is kept as state, with what it was counted as. When a smaller id arrives,
 the earlier count is taken back and entered anew as a copy. The stream only writes
 changes of counters, a few rows for each micro-batch; their sums are the same however
 the files were split, and after a restart from the checkpoint.
+
+The state is a table below the workspace with one folder for each micro-batch, keyed by
+digests of the texts. A retried micro-batch replaces its own folders.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections import Counter
-from collections.abc import Iterator
 from itertools import permutations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aeolus.session import new_workspace
 
@@ -29,6 +28,8 @@ MICRO_BATCHES = 4
 COPIES = "E"
 NO_ID = (1 << 63) - 1
 COUNTER = ["part", "mask", "good", "toxic"]
+COUNTER_SCHEMA = "part string, mask int, good boolean, toxic boolean, n long"
+STATE_SCHEMA = f"digest binary, {COUNTER_SCHEMA}, lowest struct<id: long, n: long>, batch_id long"
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -54,41 +55,32 @@ def failed_mask(filters: dict[str, Column]) -> Column:
     return sum((F.when(fails, 1 << k).otherwise(0) for k, fails in enumerate(filters.values())), F.lit(0))
 
 
-def merge_copies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join rows that are equal but for their id, so that a very common text stays small."""
-    same = ["digest", *COUNTER]
-    for frame in frames:
-        lowest = frame.groupby(same, sort=False)["id"].transform("min")
-        frame = frame.assign(at_lowest=frame["id"] == lowest, n=1)
-        yield frame.groupby(same, sort=False, as_index=False).agg(id=("id", "min"), at_lowest=("at_lowest", "sum"), n=("n", "sum"))
-
-
-def count_changes(copy_bit: int):
-    """The state function: changes of the counters for new rows of one text."""
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        mask = key[1]
-        lowest, held = state.get if state.exists else (None, "[]")
-        first = Counter({tuple(labels): n for labels, n in json.loads(held)})
-        changes: Counter = Counter()
-        for frame in frames:
-            columns = (frame[c].tolist() for c in ("id", "part", "good", "toxic", "at_lowest", "n"))
-            for found, part, good, toxic, at_lowest, n in zip(*columns, strict=True):
-                labels = part, good, toxic
-                if lowest is None or found < lowest:
-                    for earlier, count in first.items():
-                        changes[mask, earlier] -= count
-                        changes[mask | copy_bit, earlier] += count
-                    lowest, first = found, Counter()
-                new = at_lowest if found == lowest else 0
-                first[labels] += new
-                changes[mask, labels] += new
-                changes[mask | copy_bit, labels] += n - new
-        state.update((lowest, json.dumps([[labels, n] for labels, n in first.items() if n])))
-        rows = [(labels[0], failed, *labels[1:], n) for (failed, labels), n in changes.items() if n]
-        yield pd.DataFrame(rows, columns=[*COUNTER, "n"])
-
-    return update
+def lowest_ids(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of equal text, part and labels as one: their number, the smallest id and how many have it."""
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = rows.join(marks, "doc_id", "left").withColumns({c: F.coalesce(c, F.lit(False)) for c in ("good", "toxic")})
+    # Counting each id first spreads the rows of a very common text.
+    by_id = marked.groupBy("digest", *COUNTER, "doc_id").agg(F.count("*").alias("n"))
+    lowest = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), "n")
+    return by_id.groupBy("digest", *COUNTER).agg(F.sum("n").alias("n"), F.min(lowest).alias("lowest"))
+
+
+def counter_changes(state: DataFrame, batch_id: int, copy_bit: int) -> DataFrame:
+    """What a micro-batch changes, given its own rows of the state and all earlier ones."""
+    text = Window.partitionBy("digest")
+    new = F.col("batch_id") == batch_id
+    known = state.select(
+        "*", F.min("lowest.id").over(text).alias("after"), F.min(F.when(~new, F.col("lowest.id"))).over(text).alias("before")
+    )
+    first = F.when(F.col("lowest.id") == F.col("after"), F.col("lowest.n")).otherwise(0)
+    overtaken = (F.col("lowest.id") == F.col("before")) & (F.col("after") < F.col("before"))
+    original = F.when(new, first).when(overtaken, -F.col("lowest.n")).otherwise(0)
+    copies = F.when(new, F.col("n") - first).when(overtaken, F.col("lowest.n")).otherwise(0)
+    both = F.array(
+        F.struct("mask", original.alias("n")), F.struct(F.col("mask").bitwiseOR(F.lit(copy_bit)).alias("mask"), copies.alias("n"))
+    )
+    changes = known.select("part", "good", "toxic", F.explode(both).alias("c")).select("part", "good", "toxic", "c.*")
+    return changes.where("n != 0").groupBy(*COUNTER).agg(F.sum("n").alias("n"))
 
 
 def stream_counters(docs: DataFrame, labels: DataFrame, workspace: str, part: str = "source", text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -108,23 +100,16 @@ def stream_counters(docs: DataFrame, labels: DataFrame, workspace: str, part: st
         F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("digest"),
         failed_mask(filters).alias("mask"),
     )
-    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    marked = rows.join(marks, "doc_id", "left").select(
-        "digest", "part", "mask", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")],
-        F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"),
-    )
-    counter = "part string, mask int, good boolean, toxic boolean"
-    merged = marked.mapInPandas(merge_copies, f"digest binary, {counter}, id long, at_lowest long, n long")
-    changes = merged.groupBy("digest", "mask").applyInPandasWithState(
-        count_changes(1 << len(filters)), f"{counter}, n long", "lowest long, first string", "update", GroupStateTimeout.NoTimeout
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*COUNTER).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{workspace}/changes/batch_id={batch_id}")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        lowest_ids(batch, labels).write.mode("overwrite").parquet(f"{workspace}/state/batch_id={batch_id}")
+        state = spark.read.schema(STATE_SCHEMA).parquet(f"{workspace}/state").where(F.col("batch_id") <= batch_id)
+        changes = counter_changes(state, batch_id, 1 << len(filters))
+        changes.write.mode("overwrite").parquet(f"{workspace}/changes/batch_id={batch_id}")
 
-    query = changes.writeStream.outputMode("update").option("checkpointLocation", f"{workspace}/checkpoint").trigger(availableNow=True)
-    query.foreachBatch(write).start().awaitTermination()
-    written = spark.read.schema(f"{counter}, n long").parquet(f"{workspace}/changes/batch_id=*")
+    query = rows.writeStream.option("checkpointLocation", f"{workspace}/checkpoint").trigger(availableNow=True)
+    query.foreachBatch(count).start().awaitTermination()
+    written = spark.read.schema(COUNTER_SCHEMA).parquet(f"{workspace}/changes")
     return written.groupBy(*COUNTER).agg(F.sum("n").alias("n"))
 
 
