@@ -53,6 +53,9 @@ FEATURE_COLUMNS = (
     "pressure_hpa",
 )
 
+# Measures that feature rows are made from.
+FEATURE_INPUTS = (*TARGETS, "humidity_pct", "pressure_hpa")
+
 # Rows a feature row looks back over (the longest rolling window).
 LOOKBACK_ROWS = 12
 
@@ -126,7 +129,7 @@ def feature_rows(
     to those first (a per-task group limit before the shuffle).  Locations
     with fewer than two observations give no rows.
     """
-    s = observed_series(observations, source, until, measures=(*TARGETS, "humidity_pct", "pressure_hpa"))
+    s = observed_series(observations, source, until, measures=FEATURE_INPUTS)
     if latest_only:
         newest = Window.partitionBy("location_id").orderBy(F.col("time").desc())
         s = s.withColumn("_newest", F.row_number().over(newest)).where(F.col("_newest") <= LOOKBACK_ROWS)

@@ -11,8 +11,9 @@ Each micro-batch runs in ``foreachBatch``:
    depend on micro-batch boundaries or on arrival order, and replaying a
    batch changes nothing;
 3. the newest feature row of every series (location and source) that an accepted
-   envelope names is recomputed from the stored rows and upserted into the
-   feature table whenever rows of the location change.
+   envelope names is recomputed and upserted into the feature table whenever rows of
+   the location change.  It is made from the series' last few rows, which are kept in
+   a small table of their own, so the observations table is not read for it.
 
 No watermark is used: late envelopes are revisions that must still land.
 An exception fails the batch, and the restarted query replays it from the
@@ -33,12 +34,12 @@ from aeolus.operators import features
 from aeolus.operators.latest import latest_by
 from aeolus.session import remove_own_folder
 from aeolus.sources import stream_codec
+from aeolus.streaming import series_tails
 
 OBS_KEY = ("time", "location_id", "source")
 OBS_COLUMNS = ("time", "location_id", "source", *MEASURES)
 ORDER_COLUMN = "write_order"
 FEATURE_KEY = ("time", "location_id", "source")
-NAMED_SCHEMA = "location_id string, source string, written struct<ingested_at: timestamp, partition: int, offset: bigint>"
 FEATURE_SCHEMA = "time timestamp, location_id string, source string, " + ", ".join(f"{c} double" for c in features.FEATURE_COLUMNS)
 
 
@@ -70,7 +71,7 @@ def seed_observations(observations: DataFrame, path: str) -> None:
     storage.write_table(observations.select(*OBS_COLUMNS, order.alias(ORDER_COLUMN)), path, "time", ["location_id", "source", "time"])
 
 
-def merge_ordered(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> DataFrame:
+def merge_ordered(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> None:
     """Merge rows into the ordered observations table, touched partitions only."""
     cols = [*OBS_COLUMNS, ORDER_COLUMN]
     existing = storage.read_touched(spark, path, batch, "time", batch.select(*cols).schema).select(*cols)
@@ -79,7 +80,6 @@ def merge_ordered(spark: SparkSession, path: str, batch: DataFrame, staging: str
     storage.write_table(merged, staging, "time")
     storage.write_table(spark.read.parquet(staging).select(*cols), path, "time", ["location_id", "source", "time"])
     remove_own_folder(spark, staging)
-    return spark.read.parquet(path)
 
 
 def process_batch(spark: SparkSession, decoded: DataFrame, batch_id: int, paths: IngestPaths) -> None:
@@ -92,13 +92,13 @@ def process_batch(spark: SparkSession, decoded: DataFrame, batch_id: int, paths:
         rows = ordered_rows(decoded)
         written = F.struct("ingested_at", "partition", "offset").alias("written")
         named = decoded.where("accepted").select("location_id", F.col("e.source").alias("source"), written)
-        named.write.mode("overwrite").parquet(f"{_named(paths)}/batch_id={batch_id}")
+        series = series_tails.update_named(spark, _named(paths), batch_id, named)
+        tails = series_tails.update_tails(spark, f"{paths.features}_tails", batch_id, rows, paths.observations)
         if not rows.isEmpty():
             merge_ordered(spark, paths.observations, rows, f"{paths.staging}/{batch_id}")
         # An envelope may also carry rows of locations that only earlier envelopes named.
         changed = named.select("location_id").union(rows.select("location_id")).distinct()
-        series = spark.read.schema(NAMED_SCHEMA).parquet(_named(paths)).join(changed, "location_id", "left_semi")
-        newest = features.newest_feature_rows_by_source(read_observations(spark, paths.observations), series)
+        newest = features.newest_feature_rows_by_source(tails, series.join(changed, "location_id", "left_semi"))
         storage.upsert_table(
             spark, paths.features, newest, FEATURE_KEY, [*FEATURE_KEY, *features.FEATURE_COLUMNS], "time",
             staging_root=f"{paths.staging}/features-{batch_id}",
@@ -116,7 +116,7 @@ def newest_features(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
     Of two sources with a row for that time, the one counts whose envelope was written last.
     """
-    last = spark.read.schema(NAMED_SCHEMA).parquet(_named(paths)).groupBy("location_id", "source").agg(F.max("written").alias("written"))
+    last = series_tails.last_named(spark, _named(paths))
     rows = spark.read.schema(FEATURE_SCHEMA).parquet(paths.features).join(last, ["location_id", "source"])
     return latest_by(rows, ["location_id"], ["time", "written"], ["time", *features.FEATURE_COLUMNS])
 

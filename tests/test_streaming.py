@@ -159,3 +159,30 @@ def test_a_topic_in_one_file_and_in_many_is_read_alike(spark, sf0001, tmp_path):
         query.awaitTermination()
     assert spark.table("topic_many").exceptAll(spark.table("topic_one")).count() == 0
     assert spark.table("topic_many").count() == spark.read.parquet(source).count() > 0
+
+
+def test_feature_rows_need_only_the_tails(spark, tmp_path):
+    """Envelopes made up for the test: late rows, revisions of old and new hours, a short series."""
+    hour = lambda h: f"2025-03-{10 + h // 24:02}T{h % 24:02}:00:00Z"
+    stored = [(hour(h), "here", "feed", float(h)) for h in range(40)] + [(hour(3), "new", "feed", 3.0)]
+    table = spark.createDataFrame(stored, "time string, location_id string, source string, temperature_c double")
+    table = table.withColumns({"time": F.to_timestamp("time"), **{m: F.lit(1.0) for m in MEASURES[1:]}})
+    paths = streams.ingest_paths(str(tmp_path / "tables"))
+    ingest_stream.seed_observations(table, paths.observations)
+    # Each arrival: when it was ingested, the location, and the hours with their values.
+    arrivals = [(50, "here", {40: 1.5, 30: None, 2: 9.0}), (45, "here", {41: 7.0, 30: 5.0, 40: 8.0}), (60, "new", {1: 4.0}), (61, "here", {}), (55, "here", {39: 2.0})]
+    for offset, (ingested, location, values) in enumerate(arrivals):
+        rows = [{"time": hour(h), "location_id": location, "source": "feed", "temperature_c": v} for h, v in values.items()]
+        value = {"event_id": str(offset), "location_id": location, "source": "feed", "ingested_at": hour(ingested), "observations": rows}
+        record = [(location, json.dumps(value), "t", 0, offset, None)]
+        spark.createDataFrame(record, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "land"))
+        places = spark.createDataFrame([("here",), ("new",)], "location_id string")
+        ingest_stream.start_stream_ingest(spark, parquet_records(spark, str(tmp_path / "land")), places, paths).awaitTermination()
+        final = ingest_stream.read_observations(spark, paths.observations)
+        series = spark.createDataFrame([("here", "feed"), ("new", "feed")][: 1 + (offset >= 2)], "location_id string, source string")
+        expected = features.newest_feature_rows_by_source(final, series).select("location_id", "time", *features.FEATURE_COLUMNS)
+        got = ingest_stream.newest_features(spark, paths).select(*expected.columns)
+        assert sorted(got.collect()) == sorted(expected.collect())
+        tails = spark.read.parquet(f"{paths.features}_tails/slot={offset % 2}")
+        assert tails.groupBy("location_id").count().agg(F.max("count")).first()[0] == features.LOOKBACK_ROWS
+    assert got.count() == 2
