@@ -106,13 +106,14 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             remove_own_folder(spark, path)
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+def spread(df: DataFrame, keys: list[str], tasks_a_core: int = 1) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` over every core of the cluster.
 
     Used in front of compute-heavy grouped Python stages: their inputs are
     small in bytes, so adaptive execution would otherwise coalesce them into a
     few tasks and run the groups one after another.  A later grouping on the
-    same keys reuses this partitioning without another shuffle.
+    same keys reuses this partitioning without another shuffle.  Where each group
+    takes seconds, several tasks for a core keep few groups from sharing one.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = max(df.sparkSession.sparkContext.defaultParallelism, 1) * tasks_a_core
     return df.repartition(n, *keys)
