@@ -69,6 +69,17 @@ def latest_predictions(predictions: DataFrame, model_version: str | None = None)
     )
 
 
+def newest_predictions(predictions: DataFrame) -> DataFrame:
+    """Newest prediction per (location, horizon), whichever model made it.
+
+    Ties on ``created_at`` go to the alphabetically first model version, then to the
+    later ``valid_time``. NULL values do not let an older prediction through.
+    """
+    newest_first = F.struct(-F.unix_micros("created_at"), "model_version", -F.unix_micros("valid_time"), "created_at", "valid_time", *TARGETS)
+    first = predictions.groupBy("location_id", "horizon_hours").agg(F.min(newest_first).alias("p"))
+    return first.select("location_id", "horizon_hours", *[f"p.{c}" for c in ("model_version", "created_at", "valid_time", *TARGETS)])
+
+
 def latest_member_forecasts(predictions: DataFrame, members: Sequence[str] = ENSEMBLE_MEMBERS) -> DataFrame:
     """Newest prediction per (location, member, valid_time), future included."""
     p = predictions.where(F.col("model_version").isin(list(members)))
@@ -133,13 +144,18 @@ def recent_history(observations: DataFrame, n: int = 72) -> DataFrame:
     return out.select("location_id", "source", "rank", "time", *MEASURES)
 
 
-def recent_alerts(alert_history: DataFrame, limit: int = 50, start=None, end=None) -> DataFrame:
-    """Newest ``limit`` alerts per location (ties: greater id), rank 1 newest."""
+def _alerts_between(alert_history: DataFrame, start, end) -> DataFrame:
     a = alert_history
     if start is not None:
         a = a.where(F.col("triggered_at") >= start)
     if end is not None:
         a = a.where(F.col("triggered_at") <= end)
+    return a
+
+
+def recent_alerts(alert_history: DataFrame, limit: int = 50, start=None, end=None) -> DataFrame:
+    """Newest ``limit`` alerts per location (ties: greater id), rank 1 newest."""
+    a = _alerts_between(alert_history, start, end)
     ranked = top_n_per_group(a, ["location_id"], [F.col("triggered_at").desc(), F.col("id").desc()], limit)
     return ranked.select(
         "location_id", F.col("rank").cast("int").alias("rank"), "id", "triggered_at", "rule_id", "severity",
@@ -147,6 +163,17 @@ def recent_alerts(alert_history: DataFrame, limit: int = 50, start=None, end=Non
     )
 
 
+def newest_alerts(alert_history: DataFrame, limit: int = 50, start=None, end=None) -> DataFrame:
+    """Newest ``limit`` alerts over all locations (ties: greater id), rank 1 newest."""
+    order = [F.col("triggered_at").desc(), F.col("id").desc()]
+    # Each task sends on at most ``limit`` rows, so only those are ranked in one place.
+    newest = _alerts_between(alert_history, start, end).orderBy(*order).limit(limit)
+    return newest.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "id", "triggered_at", "location_id", "rule_id", "severity",
+        "metric", "value", "threshold", "message", "observation_time",
+    )
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 LATEST_PREDICTIONS_SQL = """
 SELECT location_id, model_version, horizon_hours, created_at, valid_time, temperature_c, precipitation_mm, wind_speed_ms
@@ -213,3 +240,16 @@ SELECT fetched_at AS created_at, valid_time, location_id, horizon_hours, tempera
        model || '_raw' AS model_version
 FROM cur
 """
+
+NEWEST_PREDICTIONS_SQL = """
+SELECT location_id, horizon_hours, model_version, created_at, valid_time, temperature_c, precipitation_mm, wind_speed_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id, horizon_hours
+                                   ORDER BY created_at DESC, model_version, valid_time DESC) AS rn FROM predictions)
+WHERE rn = 1
+"""
+
+NEWEST_ALERTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY triggered_at DESC, id DESC) AS INTEGER) AS rank, id, triggered_at, location_id, rule_id,
+       severity, metric, value, threshold, message, observation_time
+FROM alert_history QUALIFY rank <= 50
+"""

@@ -90,6 +90,16 @@ def recent_alerts(spark: SparkSession, root: str, limit: int = ALERT_LIST_LIMIT,
     return latest.recent_alerts(Tables(spark, root).alert_history, limit, start, end)
 
 
+def newest_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Newest prediction per location and horizon over all models together."""
+    return latest.newest_predictions(Tables(spark, root).predictions)
+
+
+def newest_alerts(spark: SparkSession, root: str, limit: int = ALERT_LIST_LIMIT, start=None, end=None) -> DataFrame:
+    """Newest alerts over all locations together, up to ``limit``."""
+    return latest.newest_alerts(Tables(spark, root).alert_history, limit, start, end)
+
+
 def best_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return serving.best_forecast(t.predictions, t.model_champions)

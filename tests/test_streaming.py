@@ -4,13 +4,16 @@ import json
 import shutil
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from aeolus.operators import features
+from aeolus.operators import features, verification
 from aeolus.plans import alerting, streams
 from aeolus.sources import stream_codec
 from aeolus.streaming import alerts as alert_stream
+from aeolus.streaming import cooldown
 from aeolus.streaming import ingest as ingest_stream
+from aeolus.streaming import scores as score_stream
 from aeolus.streaming.sources import RECORD_SCHEMA, parquet_records
 
 MEASURES = ["temperature_c", "precipitation_mm", "wind_speed_ms", "wind_direction_deg", "humidity_pct", "pressure_hpa", "cloud_cover_pct"]
@@ -186,3 +189,63 @@ def test_feature_rows_need_only_the_tails(spark, tmp_path):
         tails = spark.read.parquet(f"{paths.features}_tails/slot={offset % 2}")
         assert tails.groupBy("location_id").count().agg(F.max("count")).first()[0] == features.LOOKBACK_ROWS
     assert got.count() == 2
+
+
+def test_cooldown_flags_equal_one_run_after_restarts(spark, sf001, tmp_path):
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("locations", "alert_rules")}
+    paths = [str(tmp_path / n) for n in ("flags", "checkpoint")]
+    for parts in ([3, 0], [1, 2]):
+        split_topic(spark, sf001, str(tmp_path / "topic"), parts)
+        records = parquet_records(spark, str(tmp_path / "topic") + "/*", max_files_per_trigger=1)
+        cooldown.start_stream_cooldown(records, t["locations"], t["alert_rules"], *paths).awaitTermination()
+    columns = ["partition", "offset", "rule_id", "triggered_at", "observation_time", "value", "fired"]
+    batch = alerting.alert_cooldown(spark, sf001).select(*columns)
+    assert sorted(cooldown.read_flags(spark, paths[0]).select(*columns).collect()) == sorted(batch.collect()) != []
+
+
+class KeptState:
+    """Stands in for the state that Spark keeps for a key."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_cooldown_state_forgets_old_matches():
+    """Seconds of matches in the order they arrive, with the decisions each arrival changes."""
+    state, step = KeptState(), cooldown.decide(1800, 10_000)
+    arrivals = [
+        ([0, 600], {0: True, 600: False}),
+        ([1800], {1800: True}),
+        ([1700, 3599], {1700: False, 3599: False}),
+        ([20_000], {20_000: True}),
+        ([1900], {1900: False}),  # The forgotten firing at 1800 still counts.
+        ([500], {500: True}),
+        ([19_000], {19_000: True, 20_000: False}),
+    ]
+    for seconds, expected in arrivals:
+        frame = pd.DataFrame({"at": [s * 1_000_000 for s in seconds], "partition": 0, "offset": seconds, "topic": "t", "observed": 0, "value": 1.0})
+        (changed,) = step(("L", "r"), iter([frame, frame]), state)
+        assert {r.offset: r.fired for r in changed.itertuples()} == expected
+        assert len(json.loads(state.get[0])) <= 5
+
+
+def test_live_scores_equal_a_full_computation_after_a_restart(spark, sf001, tmp_path):
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("locations", "observations", "predictions")}
+    paths, sums = streams.ingest_paths(str(tmp_path / "tables")), str(tmp_path / "sums")
+    ingest_stream.seed_observations(t["observations"], paths.observations)
+    score_stream.store_sums(t["predictions"], t["observations"], sums)
+    before = verification.window_scores(spark.read.parquet(sums)).collect()
+    for parts in ([2, 3], [0, 1]):
+        split_topic(spark, sf001, str(tmp_path / "topic"), parts)
+        records = parquet_records(spark, str(tmp_path / "topic") + "/*", max_files_per_trigger=2)
+        score_stream.start_stream_scores(spark, records, t["locations"], t["predictions"], paths, sums).awaitTermination()
+    final = ingest_stream.read_observations(spark, paths.observations).replace(float("nan"), None)
+    for hours in (168, 336):
+        expected = {(r.location_id, r.model_version): r for r in verification.evaluate_models(t["predictions"], final, hours=hours).collect()}
+        got = verification.window_scores(spark.read.parquet(sums), hours=hours).collect()
+        assert {(r.location_id, r.model_version) for r in got} == set(expected)
+        for r in got:
+            assert list(r)[2:] == pytest.approx(list(expected[r.location_id, r.model_version])[2:])
+    assert sorted(before) != sorted(verification.window_scores(spark.read.parquet(sums)).collect())
