@@ -54,6 +54,23 @@ class LanguageModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+    def fits(self, texts: list[str | None]) -> np.ndarray:
+        """Mean log probability of the n-grams that start at a letter, under the language where it is highest.
+
+        Unlike a posterior it depends neither on a text's length nor on how the languages
+        compare. NaN for texts without a letter.
+        """
+        total, letters = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        for piece in slices(texts, max(GRAM_LENGTHS) - 1):
+            codes = piece.codes[: piece.ends[-1]]
+            # Digits and ASCII signs belong to no language.
+            letter = (((codes >= ord("a")) & (codes <= ord("z"))) | (codes >= 0xAA))[:, None]
+            gathered = sum(self.log_prob[_gram_buckets(piece, n, len(self.log_prob))] for n in GRAM_LENGTHS)
+            np.add.at(total, piece.rows, sums_by_piece(gathered * letter, piece))
+            np.add.at(letters, piece.rows, sums_by_piece(letter, piece))
+        return np.divide(total, letters, out=np.full_like(total, np.nan), where=letters > 0).max(axis=1)
+
+
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -128,6 +145,32 @@ def predict_language(spark: SparkSession, model: LanguageModel | None, text: Col
     return predict(text)
 
 
+def language_fit(spark: SparkSession, model: LanguageModel | None, text: Column) -> Column:
+    """How well each text fits its best language (``LanguageModel.fits``).
+
+    Null for texts that are null or hold no letter, and for all if there is no model.
+    """
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def fit(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.fits(list(texts)) if shared.value else np.full(len(texts), np.nan))
+
+    return F.nanvl(fit(text), F.lit(None))
+
+
+def least_fit(docs: DataFrame, model: LanguageModel | None, text: str = "text", language: str = "lang") -> float | None:
+    """The fit below which a text is in no learned language, from all rows with a language.
+
+    It lies four times as far below their median as the fit that 95 % of them exceed, so
+    that a few rows in no language at all do not move it. None if no row has a fit.
+    """
+    labelled = docs.where(F.col(language).isNotNull()).select(language_fit(docs.sparkSession, model, F.col(text)).alias("fit"))
+    found = labelled.agg(F.percentile_approx("fit", [0.05, 0.5], 10_000).alias("q")).first().q
+    return None if found is None else found[1] - 4 * (found[1] - found[0])
+
+
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the key's decimal text leaves ``fold`` modulo ``folds``."""
     return F.crc32(key.cast("string").cast("binary")) % folds == fold
