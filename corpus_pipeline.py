@@ -11,16 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeolus.llm.language_id import UNDETERMINED, in_fold, predict_language, train_language_model
+from aeolus.llm.language_id import in_fold, language_fit, least_fit, train_language_model
 from aeolus.llm.packing import pack_documents
 from aeolus.llm.simhash import near_duplicate_groups
 from aeolus.llm.suffix_dedup import remaining_text, repeated_bytes
 from aeolus.llm.toxicity import REJECT_AT, toxicity_score, train_toxicity_model
 from aeolus.session import cut_lineage
 
-#: A document stays if its language is likelier than all others together.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove documents that a model trained on two thirds of the labels calls toxic."""
@@ -30,9 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove documents without letters, and those in no language with any confidence."""
-    found = predict_language(spark, train_language_model(docs), F.col("text"))
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
+    """Remove documents without letters, and those that fit none of the languages in ``lang``.
+
+    Null and empty texts go. If no row has both a text and a language, all go.
+    """
+    model = train_language_model(docs)
+    return docs.where(language_fit(spark, model, F.col("text")) >= F.lit(least_fit(docs, model)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
