@@ -85,12 +85,15 @@ def nearest_grid_cell(locations: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def grid_forecasts(grid: DataFrame, locations: DataFrame, model: str = GRID_MODEL, max_horizon: int | None = None) -> DataFrame:
-    """Forecast rows for every run and location at the location's cell."""
+    """Forecast rows for every run and location at the location's cell.
+
+    With ``max_horizon`` only horizons from 1 to that hour.
+    """
     cells = location_cells(locations)
     wanted = cells.select(F.col("cell_latitude").alias("latitude"), F.col("cell_longitude").alias("longitude")).distinct()
     g = grid.where(F.col("field").isin(list(GRID_FIELDS)))
     if max_horizon is not None:
-        g = g.where(F.col("horizon_hours") <= max_horizon)
+        g = g.where(F.col("horizon_hours").between(1, max_horizon))
     g = g.join(wanted, ["latitude", "longitude"], "left_semi")
     wide = pivot_grid_fields(g)
     at_loc = wide.join(
