@@ -5,9 +5,9 @@ projections), and all vectors are put in lexicographic order of their keys. Simi
 vectors tend to share long key prefixes, so each vector is compared with a bounded
 window of neighbours in that order; pairs that reach the cosine threshold are
 united across passes. How far the keys around a vector differ tells how likely its
-window missed a similar one. Passes go on with the vectors for which that chance is
-still above a bound, until comparing these all with all is less work. Inside the
-groups found, links are then counted exactly.
+window missed a similar one. Rounds of passes go on with the vectors for which that
+chance is still above a bound, until none is left or a whole round unites no further
+groups. Inside the groups found, links are then counted exactly.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ PASSES = 24
 WINDOW = 128
 #: The estimated chance of missing a pair at the cosine threshold stays below this.
 MAX_MISSED = 0.01
-#: Vectors that one task compares at a time. A pass counts as the work of comparing each vector with so many.
+#: Vectors that one task compares at a time.
 BLOCK = 4096
 _HASHES = 63
 
@@ -137,50 +137,39 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
     return dealt.select(*members.columns, "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
 
 
-def _all_links(vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """Links ``(src, dst)`` that connect all similar pairs, each pair compared."""
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        low = (group["tile"] == group["low"]).to_numpy()
-        unit, width = _unit(group)
-        same = group["low"].iat[0] == group["high"].iat[0]
-        rows, columns = np.flatnonzero(low), np.flatnonzero(low if same else ~low)
-        left, right = [rows[:0]], [rows[:0]]
-        for k in range(0, len(rows), 512):
-            part = rows[k : k + 512]
-            a, b = np.nonzero((unit[part] @ unit[columns].T >= min_cosine) & (width[part][:, None] == width[columns]))
-            root = _roots(len(group), part[a], columns[b])
-            left.append(np.flatnonzero(root != np.arange(len(group))))
-            right.append(root[left[-1]])
-        ids = group["id"].to_numpy()
-        return pd.DataFrame({"src": ids[np.concatenate(left)], "dst": ids[np.concatenate(right)]})
-
-    dealt = _tile_pairs(vectors.select("id", "vector", F.lit(0).alias("component")))
-    return dealt.groupBy("low", "high").applyInPandas(compare, "src long, dst long")
+def _uniting(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of ``links``, those between different ``groups`` (node, component), as links of their components."""
+    named = links.join(groups.toDF("src", "from"), "src", "left").join(groups.toDF("dst", "to"), "dst", "left")
+    ends = named.select(F.coalesce("from", "src").alias("src"), F.coalesce("to", "dst").alias("dst"))
+    return ends.where("src <> dst").distinct()
 
 
-def similar_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW, seed: int = 7) -> DataFrame:
-    """Links ``(src, dst)`` that connect similar vectors, a pair being missed with a chance below ``MAX_MISSED``.
+def similar_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW, seed: int = 7) -> DataFrame:
+    """``(node, component)`` for every vector that has a similar one: the smallest id reachable.
 
     ``vectors`` has distinct ``id`` and ``vector``. A vector leaves once its own chance
-    of a miss is below the bound, as that covers its pairs with all others.
+    of a missed pair is below ``MAX_MISSED``, as that covers its pairs with all others.
+    Inside a large group of close vectors that chance hardly falls. So the rounds also end
+    when one, with new projections, unites nothing: had many pairs been missed so far, it
+    would have met some of them.
     """
     bound = float(np.log(MAX_MISSED))
-    rest, links, done = vectors.select("id", "vector", F.lit(0.0).alias("so_far")), None, 0
+    rest, groups, done = vectors.select("id", "vector", F.lit(0.0).alias("so_far")), None, 0
     while True:
         met = cut_lineage(_window_links(rest.select("id", "vector"), min_cosine, passes, window, seed + done))
         found = met.where("src <> dst").select("src", "dst")
-        links = found if links is None else links.union(found)
+        if groups is not None:
+            found = cut_lineage(_uniting(found, groups))
+            if found.isEmpty():
+                return groups
+            found = found.union(groups)
+        groups = cut_lineage(connected_components(found))
         done += passes
         chances = met.groupBy(F.col("src").alias("id")).agg(F.sum("missed").alias("missed"))
         rest = rest.join(chances, "id").select("id", "vector", (F.col("so_far") + F.col("missed")).alias("so_far"))
         rest = cut_lineage(rest.where(F.col("so_far") > bound))
-        count, reached = rest.agg(F.count("*"), F.avg("so_far")).first()
-        if not count:
-            return links.distinct()
-        passes_left = max(passes, done * (bound / min(reached, -1e-12) - 1))
-        if count <= passes_left * BLOCK:
-            return links.union(_all_links(rest, min_cosine)).distinct()
+        if rest.isEmpty():
+            return groups
 
 
 def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -221,7 +210,7 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
     rows = table.select(F.col(key).alias("own"), F.col(vector).alias("vector"))
     good = rows.where(usable(F.col("vector")))
     distinct = cut_lineage(good.groupBy("vector").agg(F.min("own").alias("id"), F.count("*").alias("copies")))
-    groups = connected_components(similar_links(distinct.select("id", "vector"), min_cosine, passes, window))
+    groups = similar_groups(distinct.select("id", "vector"), min_cosine, passes, window)
     linked = cut_lineage(distinct.join(groups.withColumnRenamed("node", "id"), "id"))
     summary = distinct.join(linked.select("id", "component"), "id", "left").join(_count_links(linked, min_cosine), "id", "left")
     summary = summary.select("vector", F.coalesce("component", "id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
