@@ -33,15 +33,17 @@ def rule_holds(value: Column, operator: Column, threshold: Column) -> Column:
     )
 
 
-def evaluate_rules(rows: DataFrame, rules: DataFrame, keep: Sequence[str] = ("time", "location_id", "source")) -> DataFrame:
-    """Every (row, rule) where the rule's metric is a measure with a non-NULL,
+def evaluate_rules(
+    rows: DataFrame, rules: DataFrame, keep: Sequence[str] = ("time", "location_id", "source"), measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Every (row, rule) where the rule's metric is one of ``measures`` with a non-NULL,
     non-NaN value satisfying ``value OP threshold``.
 
     Measures are unpivoted and joined to the rules on the metric name; the
     rule table is tiny, so Spark broadcasts it by its size estimate.  Rules
     naming unknown metrics simply find no partner.
     """
-    long = unpivot_measures(rows, list(keep)).withColumn("value", nan_to_null(F.col("value"))).where(F.col("value").isNotNull())
+    long = unpivot_measures(rows, list(keep), measures).withColumn("value", nan_to_null(F.col("value"))).where(F.col("value").isNotNull())
     r = rules.select(*RULE_COLUMNS).withColumn("severity", F.coalesce(F.col("severity"), F.lit("warning")))
     matched = long.join(r, "metric").where(rule_holds(F.col("value"), F.col("operator"), F.col("threshold")))
     return matched.select(*keep, "rule_id", "metric", "value", "threshold", "severity", "message")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeolus.constants import MEASURES, TARGETS, TRUTH_SOURCE
-from aeolus.operators.latest import latest_by
+from aeolus.functions.times import hours
+from aeolus.operators.latest import latest_by, truth_observations
 
 LAG_COLUMNS = (
     "temperature_c_lag_1",
@@ -150,6 +151,21 @@ def latest_features(features: DataFrame) -> DataFrame:
     return latest_by(features, ["location_id"], ["time"], ["time", *FEATURE_COLUMNS])
 
 
+def nowcast_training_set(observations: DataFrame, source: str = TRUTH_SOURCE, horizons: int = 6) -> DataFrame:
+    """The features known at each hour with the targets observed 1 to ``horizons`` hours later.
+
+    Horizons are hours, not rows of the series: an hour without an observation gives no
+    row. NULL features and targets are kept.
+    """
+    ahead = truth_observations(observations, source).withColumn("horizon_hours", F.explode(F.sequence(F.lit(1), F.lit(horizons))))
+    ahead = ahead.select(
+        (F.col("time") - hours(F.col("horizon_hours"))).alias("time"), "location_id", "horizon_hours",
+        F.col("time").alias("valid_time"), *[F.col(v).alias(f"obs_{v}") for v in TARGETS],
+    )
+    rows = feature_rows(observations, source, latest_only=False).join(ahead, ["time", "location_id"])
+    return rows.select("time", "location_id", "horizon_hours", "valid_time", *FEATURE_COLUMNS, *[f"obs_{v}" for v in TARGETS])
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 LAG_FEATURES_SQL = """
 WITH s AS (SELECT DISTINCT time, location_id, temperature_c, precipitation_mm, wind_speed_ms
@@ -207,6 +223,14 @@ FROM f WHERE n >= 2 AND """ + ("newest = 1" if newest_only else "true") + """
 
 FEATURE_ROWS_SQL = _feature_rows_sql("true", True)
 
+NOWCAST_TRAINING_SET_SQL = """
+WITH f AS (""" + _feature_rows_sql("true", False) + """),
+o AS (SELECT DISTINCT time, location_id, temperature_c, precipitation_mm, wind_speed_ms FROM observations WHERE source = 'hourly_feed')
+SELECT f.time, f.location_id, CAST(h AS INTEGER) AS horizon_hours, o.time AS valid_time, f.* EXCLUDE (time, location_id),
+       o.temperature_c AS obs_temperature_c, o.precipitation_mm AS obs_precipitation_mm, o.wind_speed_ms AS obs_wind_speed_ms
+FROM f, range(1, 7) AS r(h) JOIN o ON o.location_id = f.location_id AND o.time = f.time + h * INTERVAL 1 HOUR
+"""
+
 UPSERT_FEATURES_SQL = """
 WITH e AS (""" + _feature_rows_sql("time <= TIMESTAMPTZ '2025-03-22 00:00:00+00'", False) + """),
 b AS (""" + FEATURE_ROWS_SQL + """)

@@ -16,10 +16,10 @@ from aeolus import storage
 from aeolus.constants import ARCHIVE_SOURCE, CURRENT_SOURCE, FORECAST_SOURCE, TRUTH_SOURCE
 from aeolus.functions.times import ts
 from aeolus.operators import features, ingest, serving
-from aeolus.operators.predictions import point_model_predictions
+from aeolus.operators.predictions import PREDICTION_KEY, point_model_predictions
 from aeolus.plans import history
 from aeolus.session import cut_lineage, new_workspace
-from aeolus.sources import payloads
+from aeolus.sources import bronze, payloads
 from aeolus.tables import Tables
 
 OBS_SORT = ("location_id", "source", "time")
@@ -63,10 +63,15 @@ def backfill_observations(spark: SparkSession, root: str, start: date | None = N
     return _upsert_payload_rows(t.observations, rows, ws)
 
 
+def _archive_writes(archive: DataFrame) -> DataFrame:
+    """Every observation row of the archive's payloads, with its place in the write order."""
+    hourly = payloads.hourly_observations(archive, [TRUTH_SOURCE, ARCHIVE_SOURCE])
+    return ingest.payload_rows(hourly, payloads.current_observations(archive, with_ingest=True))
+
+
 def _archive_observations(archive: DataFrame) -> DataFrame:
     """The observations that all payloads of the archive add up to."""
-    hourly = payloads.hourly_observations(archive, [TRUTH_SOURCE, ARCHIVE_SOURCE])
-    rows = ingest.payload_rows(hourly, payloads.current_observations(archive, with_ingest=True))
+    rows = _archive_writes(archive)
     return ingest.upsert_observations(rows.select(*ingest.OBSERVATION_COLUMNS).limit(0), rows)
 
 
@@ -79,6 +84,43 @@ def rebuild_observations_from_archive(spark: SparkSession, root: str) -> DataFra
     return storage.read_table(spark, f"{ws}/observations", ingest.OBSERVATION_COLUMNS)
 
 
+def observation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every revision of each observed hour, with when its values were the known ones."""
+    archive = Tables(spark, root).payload_archive
+    ws = new_workspace(spark, "observation_history")
+    _quarantine(archive, [TRUTH_SOURCE, ARCHIVE_SOURCE, CURRENT_SOURCE], ws)
+    revisions = ingest.observation_history(_archive_writes(archive))
+    storage.write_table(revisions, f"{ws}/observation_history", "time", OBS_SORT)
+    return storage.read_table(spark, f"{ws}/observation_history", revisions.columns)
+
+
+def import_archive(spark: SparkSession, files: str, workspace: str) -> DataFrame:
+    """Take over the archive of one JSON file for each payload that lies below ``files``.
+
+    Payloads go to the archive of ``workspace``, and their rows to its observations,
+    forecasts and predictions. What an earlier import stored is left as it is, so one that
+    broke off can be repeated. Returns the catalogue of all files.
+    """
+    found = cut_lineage(bronze.scan_json_files(spark, files))
+    archive, predictions = f"{workspace}/archive", f"{workspace}/predictions"
+    new = found
+    if storage.table_exists(spark, archive):
+        new = found.join(bronze.scan_json_archive(spark, archive).select("object_key"), "object_key", "left_anti")
+    bronze.write_json_archive(new, archive)
+
+    storage.upsert_table(
+        spark, f"{workspace}/observations", _archive_writes(found), ingest.OBSERVATION_KEY, ingest.OBSERVATION_COLUMNS, "time",
+        ingest.PAYLOAD_WRITE_ORDER, sort=OBS_SORT,
+    )
+    history.store_forecasts(f"{workspace}/nwp_forecasts", payloads.point_model_forecasts(found))
+    baseline = payloads.baseline_predictions(found).where(F.col("valid_time").isNotNull())
+    if storage.table_exists(spark, predictions):
+        stored = storage.read_table(spark, predictions, PREDICTION_KEY, baseline.select(*PREDICTION_KEY).schema)
+        baseline = baseline.join(stored, list(PREDICTION_KEY), "left_anti")
+    history.append_predictions(spark, predictions, baseline)
+    return payloads.catalogue(found)
+
+
 def audit_observations(spark: SparkSession, root: str) -> DataFrame:
     """Where the stored observations differ from what the archived payloads say."""
     t = Tables(spark, root)

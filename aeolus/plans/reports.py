@@ -15,7 +15,7 @@ from aeolus.constants import (
     TARGETS,
     TRUTH_SOURCE,
 )
-from aeolus.operators import alerts, cycles, features, latest, serving, verification
+from aeolus.operators import alerts, cycles, features, latest, serving, verification, warnings
 from aeolus.operators import predictions as predictions_ops
 from aeolus.sources.grid import FORECAST_COLUMNS
 from aeolus.tables import Tables
@@ -151,6 +151,22 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
     return serving.row_counts(t.observations, t.nwp_forecasts, t.predictions)
 
 
+def forecast_warnings(spark: SparkSession, root: str, now: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Spells in which the served forecast meets an alert rule."""
+    return warnings.forecast_warnings(best_forecast(spark, root), Tables(spark, root).alert_rules, now)
+
+
+def warning_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each model would have warned in time, by alert rule and lead time."""
+    t = Tables(spark, root)
+    return warnings.warning_verification(t.predictions, t.observations, t.alert_rules)
+
+
+def nowcast_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """What was known at each hour, with what was observed in the six hours after it."""
+    return features.nowcast_training_set(Tables(spark, root).observations)
+
+
 def lag_features(spark: SparkSession, root: str, source: str = TRUTH_SOURCE) -> DataFrame:
     return features.lag_features(Tables(spark, root).observations, source)
 

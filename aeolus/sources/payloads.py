@@ -300,9 +300,39 @@ FROM (SELECT *, row_number() OVER (PARTITION BY time, location_id, source
 WHERE rn = 1
 """
 
-def _merged_observations_sql(hourly_filter: str, current_filter: str, existing: str) -> str:
-    """Observations after merging the selected payloads in write order into
-    ``existing`` rows (a SELECT of observation columns, or an empty one)."""
+def catalogue(archive: DataFrame) -> DataFrame:
+    """What each payload holds: the table its rows belong to, how many there are, and their first and last time.
+
+    ``parsed`` is false if the body is no JSON. Rows are counted as the parsers of this
+    module make them, those without a time left out.
+    """
+    hourly, current = F.from_json("body", HOURLY_SCHEMA, JSON_OPTIONS), F.from_json("body", CURRENT_SCHEMA, JSON_OPTIONS)
+    source, is_current = F.col("source"), F.col("source") == CURRENT_SOURCE
+    read = archive.select(
+        *ARCHIVE_COLUMNS,
+        F.when(~is_current, hourly).alias("h"),
+        F.when(is_current, current).alias("c"),
+        F.try_parse_json("body").isNotNull().alias("parsed"),
+    )
+    texts = F.when(F.col("h._corrupt_record").isNull(), F.col("h.hourly.time"))
+    texts = F.when(source == FORECAST_SOURCE, F.slice(texts, 1, 6)).otherwise(texts)
+    times = F.transform(texts, parse_instant)
+    times = F.when(source.isin(list(PROVIDER_SOURCES)), times).otherwise(F.array_distinct(times))
+    seen_at = F.when(F.col("c._corrupt_record").isNull(), F.array(F.timestamp_seconds(F.col("c.dt").try_cast("bigint"))))
+    target = (
+        F.when(source.isin(TRUTH_SOURCE, ARCHIVE_SOURCE, CURRENT_SOURCE), "observations")
+        .when(source == FORECAST_SOURCE, "predictions")
+        .otherwise("nwp_forecasts")
+    )
+    timed = read.withColumn("times", F.coalesce(F.array_compact(F.when(is_current, seen_at).otherwise(times)), F.array().cast("array<timestamp>")))
+    return timed.select(
+        "object_key", "source", "location_id", "ingested_at", target.alias("target_table"), "parsed",
+        F.size("times").cast("long").alias("n_rows"), F.array_min("times").alias("first_time"), F.array_max("times").alias("last_time"),
+    )
+
+
+def _writes_sql(hourly_filter: str, current_filter: str, existing: str) -> str:
+    """CTE ``w``: the rows of ``existing`` (a SELECT of observation columns) and of the selected payloads, with write order."""
     return """
 WITH h AS (""" + _hourly_rows_sql(hourly_filter) + """),
 c AS (
@@ -327,6 +357,12 @@ w AS (
   SELECT time, location_id, source, """ + _MEASURE_LIST + """, 1, ingested_at, object_key, pos FROM h WHERE time IS NOT NULL
   UNION ALL
   SELECT time, location_id, source, """ + _MEASURE_LIST + """, 1, ingested_at, object_key, pos FROM cur WHERE time IS NOT NULL)
+"""
+
+
+def _merged_observations_sql(hourly_filter: str, current_filter: str, existing: str) -> str:
+    """Observations after merging the selected payloads in write order into ``existing`` rows."""
+    return _writes_sql(hourly_filter, current_filter, existing) + """
 SELECT time, location_id, source, """ + _MEASURE_LIST + """
 FROM (SELECT *, row_number() OVER (PARTITION BY time, location_id, source
                                    ORDER BY w0 DESC, ingested_at DESC, object_key DESC, pos DESC, """ + _MEASURE_ORDER + """) AS rn
@@ -342,6 +378,16 @@ REBUILD_OBSERVATIONS_SQL = _merged_observations_sql(
     "source IN ('hourly_feed', 'hourly_archive')", "source = 'current_feed'", _NO_ROWS
 )
 
+OBSERVATION_HISTORY_SQL = _writes_sql("source IN ('hourly_feed', 'hourly_archive')", "source = 'current_feed'", _NO_ROWS) + """,
+last AS (SELECT *, row_number() OVER (PARTITION BY time, location_id, source, ingested_at ORDER BY object_key DESC, pos DESC) AS rn FROM w),
+steps AS (SELECT *, lag({""" + ", ".join(f"'{m}': {m}" for m in _MEASURE_LIST.split(", ")) + """}) OVER k AS before FROM last WHERE rn = 1
+          WINDOW k AS (PARTITION BY time, location_id, source ORDER BY ingested_at))
+SELECT time, location_id, source, CAST(row_number() OVER k AS INTEGER) AS revision, ingested_at AS known_from,
+       lead(ingested_at) OVER k AS known_to, """ + _MEASURE_LIST + """
+FROM steps WHERE before IS NULL OR """ + " OR ".join(f"{m} IS DISTINCT FROM before.{m}" for m in _MEASURE_LIST.split(", ")) + """
+WINDOW k AS (PARTITION BY time, location_id, source ORDER BY ingested_at)
+"""
+
 INGEST_CYCLE_SQL = _merged_observations_sql(
     "source = 'hourly_feed' AND " + _CYCLE, "source = 'current_feed' AND " + _CYCLE,
     "SELECT time, location_id, source, " + _MEASURE_LIST + " FROM observations",
