@@ -22,6 +22,10 @@ from aeolus.llm.repeats import SIGNS, mix, outside, spans, with_repeats
 
 MIN_BYTES = 200
 _GRAM = 64
+#: Suffixes that are sorted at a time, on their way to the tasks that merge them.
+SUFFIXES_A_SORT = 20_000
+#: What an entry carries besides its suffix.
+_PAYLOAD = {"anchor": "long", "copies": "long", "doc": "long", "mark": "int", "start": "int", "count": "int", "lead": "int"}
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -37,6 +41,36 @@ def front_code(suffixes: list[bytes]) -> tuple[list[int], list[bytes]]:
     return shared, [s[n:] for s, n in zip(suffixes, shared, strict=True)]
 
 
+def sorted_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Front-coded runs of the ranges in ``batches``, one row for each merging task.
+
+    A run costs little beside its entries, however many tasks share a sort: their number
+    grows with the corpus.
+    """
+    held: list[pd.DataFrame] = []
+
+    def runs() -> pd.DataFrame:
+        block = pd.concat(held, ignore_index=True)
+        block["suffix"] = [c[n:] for c, n in zip(block["content"], block["lead"], strict=True)]
+        block = block.sort_values("suffix").sort_values("task", kind="stable")
+        task = block["task"].to_numpy()
+        first = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
+        bounds = list(zip(first.tolist(), [*first[1:].tolist(), len(task)], strict=True))
+        suffixes, lefts = list(block["suffix"]), [c[:n] for c, n in zip(block["content"], block["lead"], strict=True)]
+        coded = [front_code(suffixes[a:b]) for a, b in bounds]
+        columns = {"task": task[first], "shared": [c[0] for c in coded], "rests": [c[1] for c in coded], "lefts": [lefts[a:b] for a, b in bounds]}
+        return pd.DataFrame(columns | {c: np.split(block[c].to_numpy(), first[1:]) for c in _PAYLOAD})
+
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+        if sum(map(len, held)) >= SUFFIXES_A_SORT:
+            yield runs()
+            held.clear()
+    if held:
+        yield runs()
+
+
 def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int, int, bytes]]:
     """Merge front-coded sorted runs: ``(run, place, shared, suffix)`` in order.
 
@@ -113,25 +147,15 @@ def _repeated_starts(entries: pd.DataFrame, shared: np.ndarray, size: int) -> np
 
 def _compare(size: int):
     def compare(ranges: DataFrame) -> DataFrame:
-        payload = {"anchor": "long", "copies": "long", "doc": "long", "mark": "int", "start": "int", "count": "int", "lead": "int"}
-
-        def sort_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                batch["suffix"] = [c[n:] for c, n in zip(batch["content"], batch["lead"], strict=True)]
-                for task, part in batch.sort_values("suffix").groupby("task", sort=False):
-                    lengths, rests = front_code(list(part["suffix"]))
-                    lefts = [c[:n] for c, n in zip(part["content"], part["lead"], strict=True)]
-                    yield pd.DataFrame({"task": [task], "shared": [lengths], "rests": [rests], "lefts": [lefts], **{c: [part[c].to_numpy()] for c in payload}})
-
-        columns = ", ".join(f"{c} array<{kind}>" for c, kind in payload.items())
-        runs = ranges.mapInPandas(sort_runs, f"task int, shared array<int>, rests array<binary>, lefts array<binary>, {columns}")
+        columns = ", ".join(f"{c} array<{kind}>" for c, kind in _PAYLOAD.items())
+        runs = ranges.mapInPandas(sorted_runs, f"task int, shared array<int>, rests array<binary>, lefts array<binary>, {columns}")
 
         def merge(group: pd.DataFrame) -> pd.DataFrame:
             coded = [(list(map(int, lengths)), list(rests)) for lengths, rests in zip(group["shared"], group["rests"], strict=True)]
             order = [(run, place, shared) for run, place, shared, _ in merge_runs(coded)]
             first = np.append(0, np.cumsum([len(r) for _, r in coded]))
             rows = np.array([first[run] + place for run, place, _ in order])
-            entries = pd.DataFrame({c: np.concatenate([np.asarray(x) for x in group[c]]) for c in payload})
+            entries = pd.DataFrame({c: np.concatenate([np.asarray(x) for x in group[c]]) for c in _PAYLOAD})
             entries["content"] = [left for lefts in group["lefts"] for left in lefts]
             entries = entries.iloc[rows].reset_index(drop=True)
             repeated = _repeated_starts(entries, np.array([s for _, _, s in order]), size)

@@ -4,13 +4,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from made_up_texts import ODD_TEXTS, corpus
 
 from aeolus.llm import repeats
 from aeolus.llm.repeats import spans
 from aeolus.llm.substring_dedup import remaining_words, repeated_words
-from aeolus.llm.suffix_dedup import front_code, merge_runs, remaining_bytes, repeated_bytes, shared_prefix
+from aeolus.llm.suffix_dedup import front_code, merge_runs, remaining_bytes, repeated_bytes, shared_prefix, sorted_runs
 
 
 def without_repeats(rows, size):
@@ -74,6 +75,18 @@ def test_merge_of_front_coded_runs_gives_the_sorted_order():
     assert all(runs[run][place] == suffix for run, place, _, suffix in merged)
 
 
+def test_suffixes_for_many_tasks_are_sent_together():
+    draw = random.Random(2)
+    rows = [{"task": draw.randrange(50), "content": bytes(draw.choices(b"ab", k=12)), "lead": draw.randrange(4)} for _ in range(400)]
+    ranges = pd.DataFrame(rows).assign(anchor=1, copies=1, doc=range(400), mark=0, start=0, count=1)
+    (sent,) = sorted_runs(iter([ranges[:150], ranges[:0], ranges[150:]]))
+    assert sorted(sent["task"]) == sorted(set(ranges["task"]))
+    for run in sent.itertuples():
+        order = [suffix for _, _, _, suffix in merge_runs([(run.shared, run.rests)])]
+        assert order == sorted(r["content"][r["lead"] :] for r in rows if r["task"] == run.task)
+        assert [rows[d]["content"] for d in run.doc] == [left + suffix for left, suffix in zip(run.lefts, order, strict=True)]
+
+
 def test_spans_join_overlaps():
     packed = np.array([a << 32 | b for a, b in [(5, 9), (0, 2), (8, 12), (2, 3), (20, 21)]])
     assert spans(packed).tolist() == [[0, 3], [5, 12], [20, 21]]
