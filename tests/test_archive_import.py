@@ -5,6 +5,7 @@ import json
 from made_up_tables import at
 
 from aeolus.plans.ingest import import_archive
+from aeolus.sources.bronze import scan_json_files
 
 
 def _store(folder, source, stamp, body):
@@ -46,3 +47,11 @@ def test_files_are_catalogued_and_loaded_once(spark, tmp_path):
     assert any("temperature_c=2.5" in row for row in first["observations"])
     import_archive(spark, str(files), tables)
     assert {name: stored(name) for name in names} == first
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for k in range(1300):
+        _store(tmp_path, "hourly_feed", f"20250310T06{k // 60:02d}{k % 60:02d}Z", "{}")
+    found = scan_json_files(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert found.count() == 1300
